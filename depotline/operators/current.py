@@ -32,15 +32,20 @@ def _winner_struct(df: DataFrame, exclude: Sequence[str], leading: Sequence[str]
 
 
 def current_rows(df: DataFrame, keys: str | Sequence[str],
-                 ts: str = INGEST_TS, source: str = SOURCE_FILE) -> DataFrame:
+                 ts: str = INGEST_TS, source: str = SOURCE_FILE,
+                 extra: dict[str, Column] | None = None) -> DataFrame:
     """One row per key: the latest version by the tie rule above.
 
-    Columns keep their original order.
+    Columns keep their original order.  ``extra`` adds named aggregates over
+    all of a key's rows (for example the first ingest time) in the same pass.
     """
     keys = _as_list(keys)
+    extra = extra or {}
     packed = _winner_struct(df, keys, [ts, source])
-    won = df.groupBy(*keys).agg(F.max(packed).alias("_winner"))
-    return won.select(*[F.col(c) if c in keys else F.col("_winner")[c].alias(c) for c in df.columns])
+    won = df.groupBy(*keys).agg(F.max(packed).alias("_winner"),
+                                *[agg.alias(name) for name, agg in extra.items()])
+    return won.select(*[F.col(c) if c in keys else F.col("_winner")[c].alias(c) for c in df.columns],
+                      *extra.keys())
 
 
 def versions_per_stamp(df: DataFrame, keys: str | Sequence[str],

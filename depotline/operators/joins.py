@@ -40,3 +40,39 @@ def skewed_key_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left"
     hot_rows = tagged.where(F.col("_hot")).drop("_hot").join(F.broadcast(dim_hot), key, how)
     cold_rows = tagged.where(F.col("_hot").isNull()).drop("_hot").join(dim, key, how)
     return hot_rows.unionByName(cold_rows)
+
+
+def bypass_null_keys(fact: DataFrame, key: str, join_fn, dim_columns: list[str],
+                     how: str) -> DataFrame:
+    """Run ``join_fn`` on rows with a non-null key only.
+
+    A null key never matches, yet a shuffle join would still send every
+    null-keyed row to one task.  Those rows skip the join: kept with null
+    dimension columns for a left join, dropped for an inner join.
+    """
+    matched = join_fn(fact.where(F.col(key).isNotNull()))
+    if how == "inner":
+        return matched
+    nulls = fact.where(F.col(key).isNull())
+    for name in dim_columns:
+        nulls = nulls.withColumn(name, F.lit(None).cast(matched.schema[name].dataType))
+    return matched.unionByName(nulls)
+
+
+def dimension_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
+                   max_broadcast_rows: int = 200_000) -> DataFrame:
+    """Join a fact table to a dimension that is unique per key.
+
+    The dimension's row count is checked first: up to ``max_broadcast_rows`` it
+    is broadcast (no shuffle of the fact side, and a dimension with few keys
+    cannot concentrate the fact rows on few tasks); beyond that the join falls
+    back to ``skewed_key_join``.  Null fact keys never go through the join.
+    """
+    dim_columns = [c for c in dim.columns if c != key]
+    if dim.count() <= max_broadcast_rows:
+        def join_fn(rows: DataFrame) -> DataFrame:
+            return rows.join(F.broadcast(dim), key, how)
+    else:
+        def join_fn(rows: DataFrame) -> DataFrame:
+            return skewed_key_join(rows, dim, key, how)
+    return bypass_null_keys(fact, key, join_fn, dim_columns, how)
