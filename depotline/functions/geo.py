@@ -22,9 +22,9 @@ def haversine_miles(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> C
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dlat = F.radians(lat2 - lat1)
     dlon = F.radians(lon2 - lon1)
-    h = (F.pow(F.sin(dlat / 2), 2)
-         + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2))
-    miles = 2 * EARTH_RADIUS_MILES * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
+    half_lat, half_lon = F.sin(dlat / 2), F.sin(dlon / 2)
+    h = half_lat * half_lat + F.cos(p1) * F.cos(p2) * (half_lon * half_lon)
+    miles = F.lit(EARTH_RADIUS_MILES) * (2 * F.asin(F.least(F.lit(1.0), F.sqrt(h))))
     known = lat1.isNotNull() & lon1.isNotNull() & lat2.isNotNull() & lon2.isNotNull()
     return F.when(known, miles)
 
