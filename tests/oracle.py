@@ -1,0 +1,59 @@
+"""Run reference SQL in DuckDB over the same Parquet tables and compare rows."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+from pathlib import Path
+
+import duckdb
+
+SQL_DIR = Path(__file__).resolve().parents[1] / "depotline" / "plans" / "sql"
+
+
+def reference_sql(name: str) -> str:
+    return (SQL_DIR / f"{name}.sql").read_text()
+
+
+def duckdb_rows(sql: str, tables_dir: str) -> list[tuple]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for file in os.listdir(tables_dir):
+        if file.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {file[:-8]} AS SELECT * FROM read_parquet('{tables_dir}/{file}')")
+    return con.execute(sql).fetchall()
+
+
+def _norm(value):
+    if isinstance(value, float):
+        if math.isnan(value):
+            return "nan"
+        return float(f"{value:.9g}")
+    if isinstance(value, decimal.Decimal):
+        return value.normalize()
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return value
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v) for v in value)
+    return value
+
+
+def normalize(rows) -> list[tuple]:
+    return [tuple(_norm(v) for v in row) for row in rows]
+
+
+def sort_rows(rows: list[tuple]) -> list[tuple]:
+    return sorted(rows, key=lambda r: tuple((v is None, repr(v)) for v in r))
+
+
+def assert_same_rows(spark_rows, sql_rows, ordered: bool = False) -> None:
+    left, right = normalize(spark_rows), normalize(sql_rows)
+    if not ordered:
+        left, right = sort_rows(left), sort_rows(right)
+    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs sql {len(right)}"
+    for a, b in zip(left, right):
+        assert a == b, f"first difference:\n spark {a}\n sql   {b}"
