@@ -10,10 +10,11 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 # CSV options that keep text exactly: quotes escaped by doubling, white space
-# at either end kept, null (unquoted empty) distinct from empty text ("").
+# at either end kept; null is written as an unquoted empty field and empty text
+# as "" (the default), so the two stay distinct when read back.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -21,7 +22,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "multiLine": "true",
     "encoding": "UTF-8",
 }
@@ -53,8 +53,16 @@ def write_csv(df: DataFrame, path: str) -> bool:
     return True
 
 
+# On read, a quoted empty field is returned as this marker (an unquoted empty
+# field stays null) and turned back into empty text.
+_EMPTY_MARKER = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    raw = (spark.read.schema(schema).options(**CSV_OPTIONS)
+           .option("emptyValue", _EMPTY_MARKER).csv(path))
+    return raw.select(*[F.when(F.col(f.name) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+                        if isinstance(f.dataType, StringType) else F.col(f.name) for f in schema.fields])
 
 
 def write_json_arrays(df: DataFrame, path: str, max_records: int = 10_000) -> bool:

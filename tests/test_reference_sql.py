@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from depotline.plans import audits, dashboard, edits, history, landing, reports, sales, shipping
+from depotline.plans import (audits, dashboard, edits, exports, history, landing, publish, reports,
+                             sales, shipping)
 from tests.oracle import SQL_DIR, assert_same_rows, duckdb_rows, reference_sql
 
 QUERIES = {
@@ -55,6 +56,10 @@ QUERIES = {
     "warehouse_load_share": shipping.warehouse_load_share,
     "distance_band_histogram": shipping.distance_band_histogram,
     "shipping_estimate_drift": shipping.shipping_estimate_drift,
+    "export_csv": exports.export_csv,
+    "export_json_array": exports.export_json_array,
+    "publish_serving_tables": publish.publish_serving_tables,
+    "migrate_add_columns": publish.migrate_legacy_tables,
 }
 
 ORDERED = {"product_categories", "dashboard_snapshot", "customer_listing_report",
