@@ -43,5 +43,7 @@ def is_premium_tier(tier: Column) -> Column:
 
 
 def tier_transit_days(base_days: Column, tier: Column) -> Column:
-    """Premium tiers take one day off, never below one day."""
-    return F.when(is_premium_tier(tier), F.greatest(F.lit(1), base_days - 1)).otherwise(base_days).cast("int")
+    """Premium tiers take one day off, never below one day; null stays null
+    (``greatest`` alone would turn a null into 1)."""
+    discounted = F.when(is_premium_tier(tier), F.greatest(F.lit(1), base_days - 1)).otherwise(base_days)
+    return F.when(base_days.isNotNull(), discounted).cast("int")

@@ -27,6 +27,7 @@ WITH customers_cur AS (
   FROM customers_cur c LEFT JOIN nearest n USING (customer_id)
 ), shipping_days AS (
   SELECT *, CASE WHEN regexp_replace(customer_tier, '^[ \t]+|[ \t]+$', '', 'g') IN ('Gold', 'Platinum')
+    AND base_days IS NOT NULL
     THEN greatest(1, base_days - 1) ELSE base_days END AS days FROM shipping
 )
 SELECT base_days::INTEGER AS base_days, count(*)::BIGINT AS customers, avg(miles) AS avg_miles
