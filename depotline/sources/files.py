@@ -34,10 +34,11 @@ def landing_folder(base: str, dataset: str, run_time: datetime) -> str:
             f"{dataset}_{t:%Y%m%d_%H%M}")
 
 
-def land_json(df: DataFrame, base: str, dataset: str, run_time: datetime) -> str | None:
+def land_json(df: DataFrame, base: str, dataset: str, run_time: datetime,
+              known_non_empty: bool = False) -> str | None:
     """Append rows as JSON Lines under the dated landing folder; empty input
     writes nothing.  Returns the folder written, or None."""
-    if df.isEmpty():
+    if not known_non_empty and df.isEmpty():
         return None
     folder = landing_folder(base, dataset, run_time)
     df.write.mode("append").option("ignoreNullFields", "false").json(folder)

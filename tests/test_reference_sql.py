@@ -42,6 +42,8 @@ QUERIES = {
     "apply_tier_edits": edits.apply_tier_edits,
     "apply_status_edits": edits.apply_status_edits,
     "edits_overwritten_by_publish": edits.edits_overwritten_by_publish,
+    "rejected_tier_edits": edits.rejected_tier_edits,
+    "rejected_status_edits": edits.rejected_status_edits,
     "malformed_line_report": landing.malformed_line_report,
     "field_first_seen": landing.field_first_seen,
     "field_type_conflicts": landing.field_type_conflicts,
