@@ -10,7 +10,7 @@ from depotline.functions.calendar import utc_date
 from depotline.functions.jsonline import folder_date, landing_dataset
 from depotline.operators.current import INGEST_TS, SOURCE_FILE
 from depotline.operators.graph import connected_components
-from depotline.operators.joins import dimension_join, skewed_key_join
+from depotline.operators.joins import dimension_join, hot_keys, salted_join
 from depotline.plans.serving import current
 from depotline.sources.tables import BRONZE_TABLES, read_bronze, read_table
 
@@ -75,27 +75,35 @@ def late_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.datediff("first_ingest", "folder_date").alias("lag_days"), "rows"))
 
 
-def _missing_flags(orders: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
-    """Per distinct key referenced by orders: true when no serving row has it."""
-    referenced = orders.where(F.col(key).isNotNull()).select(key).distinct()
-    return (referenced.join(known.select(key, F.lit(True).alias("_found")), key, "left")
+def _missing_flags(referenced: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
+    """Per distinct key in ``referenced``: true when no serving row has it."""
+    keys = referenced.where(F.col(key).isNotNull()).select(key).distinct()
+    return (keys.join(known.select(key).distinct().withColumn("_found", F.lit(True)), key, "left")
             .select(key, F.col("_found").isNull().alias(flag)))
 
 
 def referential_integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serving orders pointing at a customer, product or warehouse missing from
-    the serving tables.  Keys are checked once per distinct key and the flags
-    joined back, so a hot key costs one lookup."""
+    the serving tables.
+
+    Keys are checked once per distinct key of the order history (a superset of
+    the keys current orders hold), and the flags are joined to the current
+    orders with salted joins, so a hot customer or product is spread over
+    many tasks and the current orders are computed once.
+    """
+    history = read_bronze(spark, tables_dir, "orders")
     orders = current(spark, tables_dir, "orders").select(
         "order_id", "customer_id", "product_id", "warehouse_id")
     customers = current(spark, tables_dir, "customers").select("customer_id")
     products = current(spark, tables_dir, "products").select("product_id")
     warehouses = current(spark, tables_dir, "warehouses").select("warehouse_id")
-    flagged = skewed_key_join(orders, _missing_flags(orders, customers, "customer_id", "mc"),
-                              "customer_id", "left")
-    flagged = skewed_key_join(flagged, _missing_flags(orders, products, "product_id", "mp"),
-                              "product_id", "left")
-    flagged = dimension_join(flagged, _missing_flags(orders, warehouses, "warehouse_id", "mw"),
+    flagged = salted_join(orders, _missing_flags(history, customers, "customer_id", "mc"),
+                          "customer_id", "left", hot=hot_keys(history, "customer_id"),
+                          salt_by=["order_id"])
+    flagged = salted_join(flagged, _missing_flags(history, products, "product_id", "mp"),
+                          "product_id", "left", hot=hot_keys(history, "product_id"),
+                          salt_by=["order_id"])
+    flagged = dimension_join(flagged, _missing_flags(history, warehouses, "warehouse_id", "mw"),
                              "warehouse_id", "left")
     out = flagged.select(
         "order_id",

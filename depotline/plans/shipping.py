@@ -2,8 +2,8 @@
 
 Everything that depends only on the customer (nearest site, distance, days) is
 computed once per customer.  Order-level figures either join orders to that
-per-customer table with ``skewed_key_join`` (a house account holding many
-orders is joined by broadcast) or aggregate orders per customer first.
+per-customer table with ``salted_join`` (the orders of a house account are
+spread over many tasks) or aggregate orders per customer first.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from depotline.functions.calendar import iso_date
 from depotline.functions.geo import base_transit_days, haversine_miles, tier_transit_days
 from depotline.functions.money import parse_money
-from depotline.operators.joins import skewed_key_join
+from depotline.operators.joins import hot_keys, salted_join
 from depotline.operators.nearest import nearest_site, sites_array, sites_with_position
 from depotline.plans.serving import current
+from depotline.sources.tables import read_bronze
 
 
 def customer_shipping(customers: DataFrame, warehouses: DataFrame) -> DataFrame:
@@ -33,6 +34,11 @@ def customer_shipping(customers: DataFrame, warehouses: DataFrame) -> DataFrame:
             .withColumn("transit_days", tier_transit_days(F.col("base_days"), F.col("customer_tier"))))
 
 
+def _hot_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with a large share of the order history (house accounts)."""
+    return hot_keys(read_bronze(spark, tables_dir, "orders"), "customer_id")
+
+
 def _customer_shipping(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_shipping(current(spark, tables_dir, "customers"),
                              current(spark, tables_dir, "warehouses"))
@@ -44,7 +50,8 @@ def enrich_orders_shipping(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders = current(spark, tables_dir, "orders").select("order_id", "customer_id", "order_date")
     per_customer = _customer_shipping(spark, tables_dir).select(
         "customer_id", "nearest_warehouse_id", "distance_miles", "transit_days")
-    joined = skewed_key_join(orders, per_customer, "customer_id", "left")
+    joined = salted_join(orders, per_customer, "customer_id", "left",
+                         hot=_hot_customers(spark, tables_dir), salt_by=["order_id"])
     delivery = F.date_add(iso_date(F.col("order_date")), F.col("transit_days"))
     return joined.select(
         "order_id", "customer_id", F.col("nearest_warehouse_id").alias("warehouse_id"),
@@ -123,7 +130,8 @@ def shipping_estimate_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_customer = _customer_shipping(spark, tables_dir).select(
         "customer_id", F.col("nearest_warehouse_id").alias("computed_warehouse_id"),
         F.col("transit_days").alias("computed_days"))
-    joined = skewed_key_join(orders, per_customer, "customer_id", "left")
+    joined = salted_join(orders, per_customer, "customer_id", "left",
+                         hot=_hot_customers(spark, tables_dir), salt_by=["order_id"])
     wh_differs = ~F.col("stored_warehouse_id").eqNullSafe(F.col("computed_warehouse_id"))
     days_differ = ~F.col("stored_days").eqNullSafe(F.col("computed_days"))
     reason = (F.when(wh_differs & days_differ, "both").when(wh_differs, "warehouse")
