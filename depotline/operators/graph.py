@@ -14,11 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotline.session import checkpoint_dir
+
 
 def connected_components(membership: DataFrame, node: str = "node", key: str = "key",
                          max_rounds: int = 100) -> DataFrame:
     """``(node, component)`` for every node of ``membership``; the component id
     is the least node id reachable through shared keys."""
+    checkpoint_dir(membership.sparkSession)
     edges = membership.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct()
     edges = edges.checkpoint()
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotline.session import checkpoint_dir
+
 
 def _centers_literal(centers: list[tuple[int, float, float]]) -> F.Column:
     return F.array(*[F.struct(F.lit(cid).cast("long").alias("id"), F.lit(float(x)).alias("x"),
@@ -25,6 +27,7 @@ def kmeans(points: DataFrame, centers: list[tuple[int, float, float]], x: str =
 
     ``centers`` is ``[(id, x, y), ...]``.  Returns ``([(id, x, y, members)], rounds)``.
     """
+    checkpoint_dir(points.sparkSession)
     pts = points.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"),
                         F.lit(None).cast("long").alias("assigned")).checkpoint()
     current = list(centers)

@@ -45,8 +45,9 @@ ENDED_STATUSES = ("Delivered", "Cancelled")
 
 
 def _label(column: F.Column) -> F.Column:
-    """A category label for encoding: trimmed, with missing or empty as 'unknown'."""
-    text = F.trim(column)
+    """A category label for encoding: trimmed and lower-cased, with missing or
+    empty as 'unknown' (so 'Gold ' and 'gold' are one level)."""
+    text = F.lower(F.regexp_replace(column, r"^\s+|\s+$", ""))
     return F.when(F.length(text) > 0, text).otherwise(F.lit("unknown"))
 
 

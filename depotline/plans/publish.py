@@ -26,7 +26,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from depotline.operators.current import INGEST_TS, at_or_before, current_rows, since_mark
 from depotline.operators.merge import merge_upsert
 from depotline.schema import DATASETS, PUBLISH_ORDER, Dataset, conform, conform_problems
-from depotline.session import fresh_work_dir
+from depotline.session import checkpoint_dir, fresh_work_dir
 from depotline.sources.tables import read_bronze, read_publish_marks
 
 STATE_SCHEMA = StructType([
@@ -148,6 +148,7 @@ def publish(spark: SparkSession, store: ServingStore, bronze_tables: dict[str, D
     the new state is written.  Returns the committed state.
     """
     clock = clock or datetime.now(timezone.utc)
+    checkpoint_dir(spark)
     state = {r["dataset_name"]: r for r in store.state().collect()}
     rows = []
     for name in PUBLISH_ORDER:

@@ -3,6 +3,7 @@ shared working folder that jobs use to cut lineage or keep streaming state."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,16 +33,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
 
     Jobs that must survive executor loss write intermediate tables, streaming
-    checkpoints and export files below this folder.  It must be on storage that
-    every executor and the Spark driver can reach.
+    checkpoints and export files below this folder, and ``DataFrame.checkpoint``
+    writes there too.  On a cluster it must be storage that every executor and
+    the Spark driver can reach, so an unset folder is an error.  In local mode
+    all executors share one machine, and a new temporary folder is used.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    value = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store prefix) before running this job")
+        if not context.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example an object-store prefix) before running this job")
+        value = tempfile.mkdtemp(prefix="depotline-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(value)
     return value.rstrip("/")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotline.functions.geo import base_transit_days, tier_transit_days
@@ -137,20 +137,17 @@ def generate_and_land(spark: SparkSession, landing_root: str, run_time: datetime
     """Generate every dataset and land it as JSON Lines under its dated folder.
 
     A failed write does not stop the others.  Returns one row per dataset:
-    rows written (counted while writing) and whether the write succeeded.
+    rows written and whether the write succeeded.
     """
     counts = counts or DEFAULT_COUNTS
     summary = []
     for dataset, n in counts.items():
-        observation = Observation(f"rows_{dataset}")
         try:
             rows_df = generate(spark, dataset, n)
-            if rows_df.isEmpty():
-                summary.append((dataset, 0, True))
-                continue
-            observed = rows_df.observe(observation, F.count(F.lit(1)).alias("rows"))
-            land_json(observed, landing_root, dataset, run_time, known_non_empty=True)
-            summary.append((dataset, int(observation.get["rows"]), True))
+            rows = rows_df.count()
+            if rows:
+                land_json(rows_df, landing_root, dataset, run_time, known_non_empty=True)
+            summary.append((dataset, rows, True))
         except Exception:
             summary.append((dataset, 0, False))
     return spark.createDataFrame(summary, "dataset string, rows long, written boolean")
