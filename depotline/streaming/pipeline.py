@@ -18,12 +18,19 @@ from depotline.streaming.ingest import IngestSettings, ingest_all, read_bronze_t
 
 
 def publishable_bronze(spark: SparkSession, settings: IngestSettings) -> dict[str, DataFrame]:
-    """Bronze rows that can be published: not quarantined and with a key."""
+    """Bronze rows that can be published: not quarantined and with a key.
+
+    A serving field that no landed line has carried yet reads as null, the way
+    a field added later reads in older rows.
+    """
     out = {}
     for name in PUBLISH_ORDER:
-        key = DATASETS[name].key
+        dataset = DATASETS[name]
         rows = read_bronze_table(spark, settings, name)
-        out[name] = rows.where(F.col("_raw_record").isNull() & F.col(key).isNotNull())
+        for column in dataset.columns:
+            if column.name not in rows.columns:
+                rows = rows.withColumn(column.name, F.lit(None).cast(column.data_type))
+        out[name] = rows.where(F.col("_raw_record").isNull() & F.col(dataset.key).isNotNull())
     return out
 
 
