@@ -3,7 +3,9 @@
 Nodes that share a group key (an email, a phone number) are linked.  Instead of
 building every pair of nodes in a group, labels alternate between nodes and
 keys: a key takes the least label of its nodes, a node the least label of its
-keys.  Each round is two ordinary aggregates and two joins; the loop stops when
+keys.  Each round is two ordinary aggregates (combined in each task before the
+shuffle) and two joins, the second salted so that a key shared by very many
+nodes is spread over many tasks; the loop stops when
 no node label changes.  Every round's labels are checkpointed to the shared
 checkpoint folder, so the lineage stays short and a lost executor only
 recomputes the current round.
@@ -14,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotline.operators.joins import hot_keys, salted_join
 from depotline.session import checkpoint_dir
 
 
@@ -24,12 +27,14 @@ def connected_components(membership: DataFrame, node: str = "node", key: str = "
     checkpoint_dir(membership.sparkSession)
     edges = membership.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct()
     edges = edges.checkpoint()
+    # Keys shared by many nodes are spread over many tasks when labels return to nodes.
+    busy = hot_keys(edges, "key").checkpoint()
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
         key_labels = (edges.join(labels, "node").groupBy("key")
                       .agg(F.min("label").alias("key_label")))
-        proposed = (edges.join(key_labels, "key").groupBy("node")
-                    .agg(F.min("key_label").alias("proposed")))
+        proposed = (salted_join(edges, key_labels, "key", "inner", hot=busy, salt_by=["node"])
+                    .groupBy("node").agg(F.min("key_label").alias("proposed")))
         updated = (labels.join(proposed, "node", "left")
                    .select("node", F.least("label", F.coalesce("proposed", "label")).alias("label"),
                            (F.col("proposed") < F.col("label")).alias("_changed"))
