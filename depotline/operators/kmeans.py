@@ -1,11 +1,13 @@
 """Lloyd's k-means with given starting centers, on a plane.
 
 The points stay distributed; only the k centers (the model) travel between
-rounds.  Each round assigns every point to its nearest center (ties to the
-lower center id) in one projection, counts changed assignments, and moves each
-center to its points' mean with an ordinary aggregate; a center without points
-stays where it is.  Each round's assignments are checkpointed so the lineage
-does not grow with the number of rounds.
+rounds.  The points are checkpointed once.  Each round is a single aggregate:
+every point is assigned to its nearest center under the current centers and
+under the previous ones (ties to the lower center id), and per new center the
+job returns the mean position, the member count and how many points changed
+center.  Centers without points stay where they are.  Because both assignments
+are computed from the checkpointed points, the plan does not grow with the
+number of rounds.
 """
 
 from __future__ import annotations
@@ -16,9 +18,16 @@ from pyspark.sql import functions as F
 from depotline.session import checkpoint_dir
 
 
-def _centers_literal(centers: list[tuple[int, float, float]]) -> F.Column:
-    return F.array(*[F.struct(F.lit(cid).cast("long").alias("id"), F.lit(float(x)).alias("x"),
-                              F.lit(float(y)).alias("y")) for cid, x, y in centers])
+def _nearest(centers: list[tuple[int, float, float]]) -> F.Column:
+    """Id of the nearest center; the centers travel as three array literals."""
+    ids = F.lit([int(c[0]) for c in centers]).cast("array<bigint>")
+    xs = F.lit([float(c[1]) for c in centers]).cast("array<double>")
+    ys = F.lit([float(c[2]) for c in centers]).cast("array<double>")
+    positions = F.sequence(F.lit(0), F.lit(len(centers) - 1))
+    nearest = F.array_min(F.transform(positions, lambda i: F.struct(
+        ((F.col("x") - xs[i]) * (F.col("x") - xs[i]) + (F.col("y") - ys[i]) * (F.col("y") - ys[i]))
+        .alias("d2"), ids[i].alias("id"))))
+    return nearest["id"]
 
 
 def kmeans(points: DataFrame, centers: list[tuple[int, float, float]], x: str = "x", y: str = "y",
@@ -28,27 +37,26 @@ def kmeans(points: DataFrame, centers: list[tuple[int, float, float]], x: str =
     ``centers`` is ``[(id, x, y), ...]``.  Returns ``([(id, x, y, members)], rounds)``.
     """
     checkpoint_dir(points.sparkSession)
-    pts = points.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"),
-                        F.lit(None).cast("long").alias("assigned")).checkpoint()
+    pts = points.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).checkpoint()
     current = list(centers)
+    previous = None
     members = {cid: 0 for cid, _, _ in current}
     rounds = 0
     while rounds < max_rounds:
         rounds += 1
-        arr = _centers_literal(current)
-        nearest = F.array_min(F.transform(arr, lambda c: F.struct(
-            ((F.col("x") - c["x"]) * (F.col("x") - c["x"])
-             + (F.col("y") - c["y"]) * (F.col("y") - c["y"])).alias("d2"), c["id"].alias("id"))))
-        pts = pts.select("x", "y", nearest["id"].alias("assigned"),
-                         F.col("assigned").alias("previous")).checkpoint()
-        changed = pts.where(~F.col("assigned").eqNullSafe(F.col("previous"))).count()
-        stats = {r["assigned"]: (r["mx"], r["my"], r["n"]) for r in
-                 pts.groupBy("assigned").agg(F.avg("x").alias("mx"), F.avg("y").alias("my"),
-                                             F.count(F.lit(1)).alias("n")).collect()}
-        current = [(cid, stats[cid][0], stats[cid][1]) if cid in stats else (cid, cx, cy)
+        now = _nearest(current)
+        before = _nearest(previous) if previous is not None else F.lit(None).cast("long")
+        stats = (pts.select("x", "y", now.alias("assigned"), before.alias("before"))
+                 .groupBy("assigned")
+                 .agg(F.avg("x").alias("mx"), F.avg("y").alias("my"), F.count(F.lit(1)).alias("n"),
+                      F.count_if(~F.col("assigned").eqNullSafe(F.col("before"))).alias("changed"))
+                 .collect())
+        by_center = {r["assigned"]: r for r in stats}
+        changed = sum(r["changed"] for r in stats)
+        previous = current
+        current = [(cid, by_center[cid]["mx"], by_center[cid]["my"]) if cid in by_center else (cid, cx, cy)
                    for cid, cx, cy in current]
-        members = {cid: (stats[cid][2] if cid in stats else 0) for cid, _, _ in current}
-        pts = pts.drop("previous")
+        members = {cid: (by_center[cid]["n"] if cid in by_center else 0) for cid, _, _ in current}
         if changed == 0:
             break
     return [(cid, cx, cy, members[cid]) for cid, cx, cy in current], rounds

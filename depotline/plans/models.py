@@ -93,9 +93,17 @@ def cancellation_training_set(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def cancellation_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on ended orders; score each open order's chance of ending cancelled."""
-    model = cancellation_pipeline().fit(cancellation_training_set(spark, tables_dir))
-    open_orders = _order_features(spark, tables_dir).where(F.col("status_norm").isin(*OPEN_STATUSES))
+    """Train on ended orders; score each open order's chance of ending cancelled.
+
+    The feature table (current orders joined to customers, products and
+    shipping) is persisted so that fitting the pipeline's stages does not
+    recompute it each time.
+    """
+    features = _order_features(spark, tables_dir).persist()
+    training = (features.where(F.col("status_norm").isin(*ENDED_STATUSES))
+                .withColumn("label", (F.col("status_norm") == "Cancelled").cast("double")))
+    model = cancellation_pipeline().fit(training)
+    open_orders = features.where(F.col("status_norm").isin(*OPEN_STATUSES))
     scored = model.transform(open_orders)
     return scored.select("order_id", "status",
                          vector_to_array("probability")[1].alias("cancel_probability"))
@@ -144,9 +152,13 @@ def transit_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def transit_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Learn shipped-to-delivered hours; predict them for every open order."""
-    model = transit_pipeline().fit(transit_training_set(spark, tables_dir))
+    """Learn shipped-to-delivered hours; predict them for every open order.
+
+    The feature table is persisted so that fitting does not recompute it.
+    """
+    features = _transit_features(spark, tables_dir).persist()
+    model = transit_pipeline().fit(features.join(delivery_hours(spark, tables_dir), "order_id"))
     status = F.trim(F.initcap(F.col("status")))
-    open_orders = _transit_features(spark, tables_dir).where(status.isin(*OPEN_STATUSES))
+    open_orders = features.where(status.isin(*OPEN_STATUSES))
     return model.transform(open_orders).select("order_id", "status",
                                                F.col("prediction").alias("predicted_delay_hours"))
