@@ -71,3 +71,32 @@ def entity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def total_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue over all serving orders (cancelled included), with the
+    amount rendered as money text; 0 when there are no orders."""
+    orders = current(spark, tables_dir, "orders")
+    total = F.coalesce(F.sum(parse_money(F.col("total_amount"))), F.lit(0)).cast("decimal(38,6)")
+    return (orders.agg(F.count(F.lit(1)).alias("orders"), total.alias("revenue"))
+            .withColumn("revenue_text", format_money(F.col("revenue"))))
+
+
+def orders_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per status as stored, listed in order of each status's lowest order id."""
+    orders = current(spark, tables_dir, "orders")
+    return (orders.groupBy("status").agg(F.count(F.lit(1)).alias("orders"),
+                                         F.min("order_id").alias("first_order_id"))
+            .orderBy("first_order_id"))
+
+
+def tier_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per tier as stored with a whole-number share (divide first,
+    then round half up), listed in order of each tier's lowest customer id."""
+    customers = current(spark, tables_dir, "customers")
+    total = customers.select(F.count(F.lit(1))).scalar()
+    share = F.floor(F.col("customers").cast("double") / F.greatest(total, F.lit(1)).cast("double")
+                    * 100.0 + 0.5).cast("int")
+    return (customers.groupBy("customer_tier")
+            .agg(F.count(F.lit(1)).alias("customers"), F.min("customer_id").alias("_first"))
+            .orderBy("_first").select("customer_tier", "customers", share.alias("share_pct")))

@@ -187,6 +187,27 @@ def publish_serving_tables(spark: SparkSession, tables_dir: str,
                         F.col("last_ingest_timestamp").alias("new_mark"))
 
 
+def increment_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset, what the next publish would take: distinct keys among the
+    Bronze rows stamped after the stored mark, and the mark it would move to
+    (the old mark when nothing is new).  Nothing is written."""
+    marks = read_publish_marks(spark, tables_dir)
+    parts = []
+    for name in PUBLISH_ORDER:
+        dataset = DATASETS[name]
+        mark = (marks.where(F.col("dataset_name") == name)
+                .select(F.max("last_ingest_timestamp")).scalar())
+        inc = since_mark(read_bronze(spark, tables_dir, name), mark)
+        parts.append(inc.agg(F.count_distinct(dataset.key).alias("keys"),
+                             F.max(INGEST_TS).alias("_max"))
+                     .select(F.lit(name).alias("dataset_name"), "keys",
+                             F.coalesce(F.col("_max"), mark).alias("next_mark")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 # Columns added when serving tables created before shipping existed are upgraded.
 SHIPPING_COLUMNS = {
     "customers": [("latitude", "DECIMAL(9,6)"), ("longitude", "DECIMAL(9,6)")],

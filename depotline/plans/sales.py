@@ -231,3 +231,17 @@ def approx_heavy_customers(spark: SparkSession, tables_dir: str,
             .where(F.col("count") >= F.lit(share) * total)
             .select("customer_id", F.col("count").cast("double").alias("est_rows")))
 
+
+
+def canonical_money_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current order's and product's money text rewritten as canonical
+    ``$1,234.50`` text."""
+    from depotline.functions.money import format_money
+    orders = current(spark, tables_dir, "orders").select(
+        F.lit("orders").alias("source"), F.col("order_id").alias("id"),
+        F.col("total_amount").alias("money_text"))
+    products = current(spark, tables_dir, "products").select(
+        F.lit("products").alias("source"), F.col("product_id").alias("id"),
+        F.col("price").alias("money_text"))
+    both = orders.unionByName(products)
+    return both.withColumn("canonical", format_money(parse_money(F.col("money_text"))))

@@ -139,3 +139,11 @@ def shipping_estimate_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (joined.where(wh_differs | days_differ)
             .select("order_id", "stored_warehouse_id", "computed_warehouse_id", "stored_days",
                     "computed_days", reason.alias("reason")))
+
+
+def nearest_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per current customer: the nearest positioned warehouse, the distance,
+    the base transit days and the tier-adjusted days (null without a position)."""
+    return _customer_shipping(spark, tables_dir).select(
+        "customer_id", F.col("nearest_warehouse_id").alias("warehouse_id"), "distance_miles",
+        "base_days", "transit_days")

@@ -44,6 +44,14 @@ QUERIES = {
     "edits_overwritten_by_publish": edits.edits_overwritten_by_publish,
     "rejected_tier_edits": edits.rejected_tier_edits,
     "rejected_status_edits": edits.rejected_status_edits,
+    "total_revenue": dashboard.total_revenue,
+    "orders_by_status": dashboard.orders_by_status,
+    "tier_breakdown": dashboard.tier_breakdown,
+    "entity_counts": dashboard.entity_counts,
+    "orders_with_warehouse": reports.orders_with_warehouse,
+    "nearest_warehouse": shipping.nearest_warehouse,
+    "canonical_money_text": sales.canonical_money_text,
+    "increment_stats": publish.increment_stats,
     "malformed_line_report": landing.malformed_line_report,
     "field_first_seen": landing.field_first_seen,
     "field_type_conflicts": landing.field_type_conflicts,
@@ -64,7 +72,8 @@ QUERIES = {
     "migrate_add_columns": publish.migrate_legacy_tables,
 }
 
-ORDERED = {"product_categories", "dashboard_snapshot", "customer_listing_report",
+ORDERED = {"product_categories", "dashboard_snapshot", "orders_by_status", "tier_breakdown",
+           "orders_with_warehouse", "customer_listing_report",
            "product_listing_report", "warehouse_listing_report", "order_listing_report",
            "top_customers_by_revenue", "top_products_by_units"}
 
