@@ -12,7 +12,7 @@ from depotline.operators.current import INGEST_TS, SOURCE_FILE
 from depotline.operators.graph import connected_components
 from depotline.operators.joins import dimension_join, hot_keys, salted_join
 from depotline.plans.serving import current
-from depotline.sources.tables import BRONZE_TABLES, read_bronze, read_table
+from depotline.sources.tables import BRONZE_TABLES, read_bronze
 
 _BRONZE_ORDER = ("orders", "customers", "products", "warehouses")
 
@@ -152,7 +152,3 @@ def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFram
     return (components.join(sizes, "component")
             .select("customer_id", F.col("component").alias("cluster_id"), "cluster_size"))
 
-
-__all__ = ["column_null_profile", "duplicate_ingest_audit", "late_file_audit",
-           "referential_integrity_audit", "email_collision_report", "customer_identity_clusters",
-           "email_key", "phone_key", "read_table"]
