@@ -58,9 +58,21 @@ def versions_per_stamp(df: DataFrame, keys: str | Sequence[str],
                         for c in df.columns])
 
 
+_PARTITION_DATE = ("year", "month", "day")
+
+
 def since_mark(df: DataFrame, mark: Column, ts: str = INGEST_TS) -> DataFrame:
-    """Rows stamped strictly after the mark; every row when the mark is null."""
-    return df.where(mark.isNull() | (F.col(ts) > mark))
+    """Rows stamped strictly after the mark; every row when the mark is null.
+
+    On Bronze partitioned by ``year/month/day`` of the ingest time, a predicate
+    on those columns is added as well, so older partitions are never listed or
+    read.
+    """
+    out = df.where(mark.isNull() | (F.col(ts) > mark))
+    if all(c in df.columns for c in _PARTITION_DATE):
+        mark_day = F.date_from_unix_date(F.floor(F.unix_micros(mark) / 86_400_000_000).cast("int"))
+        out = out.where(mark.isNull() | (F.make_date(*[F.col(c) for c in _PARTITION_DATE]) >= mark_day))
+    return out
 
 
 def at_or_before(df: DataFrame, mark: Column, ts: str = INGEST_TS) -> DataFrame:
