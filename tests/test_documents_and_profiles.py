@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from depotline.plans import audits, edits, exports, sales
-from tests.oracle import duckdb_rows
+from tests.duckdb_compare import duckdb_rows
 
 
 def _py_value(value):

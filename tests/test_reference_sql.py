@@ -6,7 +6,7 @@ import pytest
 
 from depotline.plans import (audits, dashboard, edits, exports, history, landing, publish, reports,
                              sales, shipping)
-from tests.oracle import SQL_DIR, assert_same_rows, duckdb_rows, reference_sql
+from tests.duckdb_compare import SQL_DIR, assert_same_rows, duckdb_rows, reference_sql
 
 QUERIES = {
     "daily_order_volume": sales.daily_order_volume,
