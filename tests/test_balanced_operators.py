@@ -34,7 +34,10 @@ def test_salted_join_matches_plain_join_and_spreads_hot_key(spark):
                   .distinct().count())
     finally:
         for k, v in before.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     assert spread > 1
 
 
