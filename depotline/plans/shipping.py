@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotline.functions.calendar import iso_date
+from depotline.functions.calendar import iso_date, utc_date
 from depotline.functions.geo import base_transit_days, haversine_miles, tier_transit_days
 from depotline.functions.money import parse_money
+from depotline.operators.current import current_rows
 from depotline.operators.joins import hot_keys, salted_join
 from depotline.operators.nearest import nearest_site, sites_array, sites_with_position
 from depotline.plans.serving import current
@@ -147,3 +148,28 @@ def nearest_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _customer_shipping(spark, tables_dir).select(
         "customer_id", F.col("nearest_warehouse_id").alias("warehouse_id"), "distance_miles",
         "base_days", "transit_days")
+
+
+def delivery_promise_kept(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored warehouse: delivered orders, how many arrived after their
+    estimated delivery date, and by how many days.
+
+    An order counts once it has a Delivered version; it arrived on the UTC date
+    of its first Delivered version, against the estimated delivery date of its
+    current row.  The current row and the first delivery come from one
+    aggregate over the history.
+    """
+    history = read_bronze(spark, tables_dir, "orders")
+    first_delivered = F.min(F.when(F.col("status") == "Delivered", F.col("_ingest_timestamp")))
+    orders = current_rows(history, "order_id", extra={"_delivered_at": first_delivered})
+    dated = (orders.select(
+        "warehouse_id", utc_date(F.col("_delivered_at")).alias("delivered_on"),
+        iso_date(F.col("estimated_delivery_date")).alias("promised"))
+        .where(F.col("delivered_on").isNotNull() & F.col("promised").isNotNull())
+        .withColumn("days_late", F.datediff("delivered_on", "promised")))
+    late = F.col("days_late") > 0
+    return (dated.groupBy("warehouse_id")
+            .agg(F.count(F.lit(1)).alias("delivered_orders"),
+                 F.count_if(late).alias("late_orders"),
+                 F.avg(F.greatest(F.col("days_late"), F.lit(0))).alias("mean_days_late"),
+                 F.max("days_late").cast("int").alias("max_days_late")))

@@ -53,6 +53,7 @@ QUERIES = {
     "nearest_warehouse": shipping.nearest_warehouse,
     "canonical_money_text": sales.canonical_money_text,
     "increment_stats": publish.increment_stats,
+    "delivery_promise_kept": shipping.delivery_promise_kept,
     "malformed_line_report": landing.malformed_line_report,
     "field_first_seen": landing.field_first_seen,
     "field_type_conflicts": landing.field_type_conflicts,
