@@ -66,3 +66,11 @@ def test_previous_in_key_matches_lag(spark, rows, reverse):
     cols = ["k", "ts", "v", "prev_ts", "prev_v"]
     assert sorted(map(tuple, got.select(cols).collect()), key=repr) == \
         sorted(map(tuple, want.select(cols).collect()), key=repr)
+
+
+def test_dimension_join_falls_back_above_bound(spark):
+    fact = spark.createDataFrame([(1, 4001), (2, None), (3, 9999)], "order_id long, warehouse_id long")
+    dim = spark.createDataFrame([(4001, "A"), (4002, "B")], "warehouse_id long, name string")
+    out = dimension_join(fact, dim, "warehouse_id", max_broadcast_rows=1,
+                         hot=spark.createDataFrame([(4001,)], "warehouse_id long"))
+    assert sorted(tuple(r) for r in out.select("order_id", "name").collect()) == [(1, "A"), (2, None), (3, None)]
