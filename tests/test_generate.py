@@ -67,3 +67,12 @@ def test_generate_and_land(spark, tmp_path):
                        "orders": (30, True)}
     landed = spark.read.json(str(tmp_path / "orders" / "2024" / "05" / "06" / "orders_20240506_0708"))
     assert landed.count() == 30
+
+
+def test_empty_dataset_lands_nothing(spark, tmp_path):
+    summary = generate.generate_and_land(spark, str(tmp_path), datetime(2024, 5, 6, 7, 8, tzinfo=timezone.utc),
+                                         counts={"orders": 0, "products": 2})
+    rows = {r.dataset: (r.rows, r.written) for r in summary.collect()}
+    assert rows == {"orders": (0, True), "products": (2, True)}
+    assert not (tmp_path / "orders").exists()
+    assert (tmp_path / "products").exists()
