@@ -18,6 +18,8 @@ from depotline.session import checkpoint_dir
 WORD = r"[^\x20\x09-\x0D]+"
 #: Ranges of the hash per source; only one of them is ever sorted per source.
 RANGES = 1 << 14
+BROADCAST_SOURCES = 50_000
+SALTS = 256
 
 
 def word_count(text: Column) -> Column:
@@ -97,6 +99,20 @@ def _of_source(rows: DataFrame, plan: DataFrame, how: str = "inner") -> DataFram
     return rows.join(plan, F.col("source").eqNullSafe(F.col("of")), how)
 
 
+def _planned(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Documents with their source's plan, without gathering a source in one task.
+
+    The plan is counted first: with up to ``BROADCAST_SOURCES`` sources every task
+    gets a copy, otherwise the documents of a source are dealt over ``SALTS`` parts.
+    """
+    plan = plan.withColumnRenamed("source", "of").checkpoint()
+    if plan.count() <= BROADCAST_SOURCES:
+        return _of_source(rows, F.broadcast(plan))
+    dealt = plan.withColumn("of_part", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.join(dealt, F.col("source").eqNullSafe(F.col("of"))
+                     & (F.pmod(F.col("place"), F.lit(SALTS)) == F.col("of_part")))
+
+
 def _sized(docs: DataFrame, seed: int) -> DataFrame:
     checkpoint_dir(docs.sparkSession)
     return docs.select("doc_id", F.col("source").cast("string").alias("source"),
@@ -115,10 +131,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repea
     other than ``doc_id``, ``text`` and ``source`` are not read.
     """
     sized = _sized(docs, seed)
-    plan = mixture_plan(sized, weights, max_repeats).withColumnRenamed("source", "of")
+    plan = mixture_plan(sized, weights, max_repeats)
     at, cut = F.struct("place", "row"), F.struct(F.col("cut_place"), F.col("cut_row"))
     extra = F.when(at < cut, F.col("size")).when(at == cut, F.col("cut_words")).otherwise(F.lit(0))
-    return (_of_source(sized, plan)
+    return (_planned(sized, plan)
             .select("doc_id", "size", "source_size", "target",
                     (F.col("repeats") * F.col("size")
                      + F.when(F.col("cut_place").isNull(), F.lit(0)).otherwise(extra)).cast("long").alias("taken")))
@@ -131,13 +147,13 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_r
     A document taken several times is returned as often; the document at which a
     budget ends is returned once more if at least half of it fits.
     """
-    plan = mixture_plan(_sized(docs, seed), weights, max_repeats).withColumnRenamed("source", "of")
+    plan = mixture_plan(_sized(docs, seed), weights, max_repeats)
     rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("doc"),
                        F.col("source").cast("string").alias("source"),
                        place_in_source(F.col("doc_id"), seed).alias("place"))
     once_more = ((F.col("place") < F.col("cut_place"))
                  | ((F.col("place") == F.col("cut_place")) & (F.col("cut_words") * 2 >= F.col("cut_size"))))
     copies = F.col("repeats") + F.coalesce(once_more, F.lit(False)).cast("int")
-    return (_of_source(rows, plan)
+    return (_planned(rows, plan)
             .select("doc", F.explode(F.array_repeat(F.lit(0), copies)))
             .select("doc.*"))
