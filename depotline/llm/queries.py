@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotline.llm import bpe, mixing, pii, sharding, simhash, toxicity
+from depotline.llm import (bpe, language_model, mixing, neighbours, pii, sharding, simhash, toxicity,
+                           vector_duplicates)
 from depotline.sources.tables import read_table
 
 
@@ -46,6 +47,21 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
                         listed(F.col("found")).alias("spans"))
 
 
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    return neighbours.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and components of vectors with a cosine of 0.95 or more."""
+    return vector_duplicates.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of each document by a model of four fifths of them."""
+    return language_model.score_documents(read_table(spark, tables_dir, "documents"), fold(F.col("doc_id")) != 1)
+
+
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of each document, with digests of its tokens and their decoded text."""
     encoded = bpe.encode_documents(read_table(spark, tables_dir, "documents"), tokenizer_file())
