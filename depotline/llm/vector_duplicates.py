@@ -39,7 +39,7 @@ class QuantiserSettings:
     codewords: int = 256
     reach: float = 4.0
     member_block: int = 16_384
-    query_block: int = 4096
+    query_block: int = 8192
 
 
 @dataclass
@@ -47,14 +47,17 @@ class Quantiser:
     centres: np.ndarray
     codebooks: list[np.ndarray]
 
-    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Centre, codes and decoded form of each vector."""
+    def encode(self, vectors: np.ndarray) -> np.ndarray:
+        """Centre and codes of each vector, side by side."""
         centre = _nearest(vectors, self.centres)
         rest = vectors - self.centres[centre]
         parts = np.array_split(np.arange(vectors.shape[1]), len(self.codebooks))
-        codes = np.column_stack([_nearest(rest[:, part], book) for part, book in zip(parts, self.codebooks)])
-        decoded = np.hstack([book[codes[:, number]] for number, book in enumerate(self.codebooks)])
-        return centre, codes, decoded + self.centres[centre]
+        return np.column_stack([centre, *(_nearest(rest[:, part], book)
+                                          for part, book in zip(parts, self.codebooks))])
+
+    def decode(self, codes: np.ndarray) -> np.ndarray:
+        return self.centres[codes[:, 0]] + np.hstack([book[codes[:, number]] for number, book
+                                                      in enumerate(self.codebooks, start=1)])
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -93,15 +96,20 @@ def train_quantiser(sample: np.ndarray, rows: int, settings: QuantiserSettings)
     return Quantiser(centres, [_cluster(rest[:, part], settings.codewords) for part in parts])
 
 
-def linked_in_block(queries, query_ids, vectors, ids, quantiser, least, reach):
-    """Pairs of positions (query, vector) with cosine ``least`` or more."""
-    centre, codes, decoded = quantiser.encode(vectors)
+def linked_in_block(query_ids, queries, own_centre, ids, vectors, codes, quantiser, least, reach):
+    """Pairs of positions (query, vector) with cosine ``least`` or more.
+
+    Of two vectors the one with the lower centre asks, within a centre that with the
+    smaller id, so every pair is looked at once when all blocks have met.
+    """
+    centre, decoded, codes = codes[:, 0], quantiser.decode(codes), codes[:, 1:]
     lost = np.sqrt(((vectors - decoded) ** 2).sum(axis=1))
     length = (decoded ** 2).sum(axis=1)
     bound = np.sqrt(2 - 2 * least) + 1e-4
-    near = queries @ quantiser.centres.T
+    near = queries.astype(np.float32) @ quantiser.centres.astype(np.float32).T
     slack = reach * bound * np.sqrt(2 / queries.shape[1])
     probed = near >= near.max(axis=1, keepdims=True) - slack
+    probed &= own_centre[:, None] <= np.arange(len(quantiser.centres))
     parts = np.array_split(np.arange(queries.shape[1]), len(quantiser.codebooks))
     table = np.hstack([queries[:, part] @ book.T for part, book in zip(parts, quantiser.codebooks)])
     width, table = table.shape[1], table.astype(np.float32).ravel()
@@ -124,7 +132,7 @@ def linked_in_block(queries, query_ids, vectors, ids, quantiser, least, reach):
             for part in range(0, len(query), 200_000):
                 q, m = query[part:part + 200_000], member[part:part + 200_000]
                 close = (queries[q] * vectors[m]).sum(axis=1) >= least
-                close &= query_ids[q] != ids[m]
+                close &= (own_centre[q] < cell) | (query_ids[q] < ids[m])
                 left.append(q[close])
                 right.append(m[close])
     return np.concatenate(left), np.concatenate(right)
@@ -153,27 +161,35 @@ def near_duplicate_vectors(table: DataFrame, least: float = 0.95,
     shared = spark.sparkContext.broadcast(quantiser)
     blocks, groups = -(-size // settings.member_block), -(-size // settings.query_block)
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                vectors = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+                codes = shared.value.encode(unit(vectors)).astype(np.int16)
+                offsets = pa.array(np.arange(0, codes.size + 1, codes.shape[1], dtype=np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns, pa.ListArray.from_arrays(offsets, pa.array(codes.ravel()))],
+                    ["vec_id", "vector", "codes"])
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for query_rows, member_rows in zip(batch.column(0), batch.column(1)):
-                query_ids, queries = read_block(query_rows.values)
-                member_ids, members = read_block(member_rows.values)
-                left, right = linked_in_block(unit(queries), query_ids, unit(members), member_ids,
-                                              shared.value, least, settings.reach)
-                links = np.bincount(left, minlength=len(query_ids))
+                query_ids, queries, query_codes = read_block(query_rows.values, "codes")
+                member_ids, members, codes = read_block(member_rows.values, "codes")
+                left, right = linked_in_block(query_ids, unit(queries), query_codes[:, 0], member_ids, unit(members),
+                                              codes, shared.value, least, settings.reach)
                 # A tree over the linked vectors of both blocks stands for all their links.
                 nodes = np.unique(np.concatenate([query_ids, member_ids]))
-                root = least_connected(len(nodes), np.searchsorted(nodes, query_ids[left]),
-                                       np.searchsorted(nodes, member_ids[right]))
-                joined = np.flatnonzero(root != np.arange(len(nodes)))
+                left, right = np.searchsorted(nodes, query_ids[left]), np.searchsorted(nodes, member_ids[right])
+                links = np.bincount(np.concatenate([left, right]), minlength=len(nodes))
                 linked = np.flatnonzero(links)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([query_ids[linked], nodes[joined]])),
-                     pa.array(np.concatenate([links[linked], np.zeros(len(joined), int)])),
-                     pa.array(np.concatenate([query_ids[linked], nodes[root[joined]]]))],
-                    ["vec_id", "links", "root"])
+                    [pa.array(nodes[linked]), pa.array(links[linked]),
+                     pa.array(nodes[least_connected(len(nodes), left, right)[linked]])], ["vec_id", "links", "root"])
 
-    pairs = block_pairs(in_blocks(rows, groups, "queries"), in_blocks(rows, blocks, "members"), blocks)
+    coded = rows.mapInArrow(encode, "vec_id long, vector array<double>, codes array<short>").checkpoint()
+    pairs = block_pairs(in_blocks(coded, groups, "queries", ("codes",)),
+                        in_blocks(coded, blocks, "members", ("codes",)), blocks)
     found = (pairs.repartition(blocks * groups)
              .mapInArrow(link, "vec_id long, links long, root long").checkpoint())
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))

@@ -49,9 +49,10 @@ def block_pairs(queries: DataFrame, members: DataFrame, member_blocks: int) -> D
     return copies.join(members, "members_block").select("queries", "members")
 
 
-def read_block(rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors of one block, in order of ids."""
+def read_block(rows: pa.StructArray, *lists: str) -> tuple[np.ndarray, ...]:
+    """Ids and vectors of one block, in order of ids, and further columns of lists."""
     ids = rows.field("vec_id").to_numpy(zero_copy_only=False)
-    flat = rows.field("vector").flatten().to_numpy(zero_copy_only=False)
     order = np.argsort(ids, kind="stable")
-    return ids[order], flat.reshape(len(ids), -1)[order]
+    columns = [rows.field(name).flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)[order]
+               for name in ("vector", *lists)]
+    return ids[order], *columns
