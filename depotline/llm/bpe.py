@@ -29,7 +29,7 @@ from depotline.llm.text import buffer_of, text_slices
 #: Mean chunk length is 2 ** CUT_BITS bytes.
 CUT_BITS = 9
 #: Distinct words whose tokens a Python worker remembers between batches.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 
 @lru_cache(maxsize=2)

@@ -144,7 +144,8 @@ def bit_planes(prints: np.ndarray) -> np.ndarray:
     """Blocks of 64 fingerprints as ``(blocks, 64)`` words: word ``b`` of a block
     holds bit ``b`` of its fingerprints."""
     bits = np.unpackbits(prints.view(np.uint8).reshape(-1, 64, 8), axis=2, bitorder="little")
-    return np.packbits(bits.transpose(0, 2, 1), axis=2, bitorder="little").view(np.uint64).reshape(-1, BITS)
+    planes = np.packbits(bits.transpose(0, 2, 1), axis=2, bitorder="little")
+    return np.ascontiguousarray(planes).view(np.uint64).reshape(-1, BITS)
 
 
 def near_pairs(prints: np.ndarray, groups: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def text_ranges(texts: pa.Array, max_bytes: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def text_ranges(texts: pa.Array, max_bytes: int = 2_000_000) -> Iterator[tuple[int, int]]:
     """Ranges of rows that hold about ``max_bytes`` of text at most; a single longer
     text is a range of its own, whole."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -22,7 +22,7 @@ def text_ranges(texts: pa.Array, max_bytes: int = 4_000_000) -> Iterator[tuple[i
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-                max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+                max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """Cut record batches into slices by ``text_ranges`` of one of their columns."""
     for batch in batches:
         texts = batch.column(batch.schema.get_field_index(column))

@@ -57,6 +57,7 @@ class Texts:
     starts: np.ndarray
     lengths: np.ndarray
     language: np.ndarray
+    blank: np.ndarray
 
 
 @dataclass
@@ -83,9 +84,10 @@ class ToxicityModel:
         return np.maximum(np.hstack(pooled), 0) @ self.output + self.intercept
 
     def scores(self, texts: Texts) -> np.ndarray:
-        """From 0 to 1; 0.5 is the threshold of the text's language."""
+        """From 0 to 1; 0.5 is the threshold of the text's language.  A text without
+        words holds nothing toxic and scores 0."""
         margin = self.logits(texts) - self.thresholds[texts.language]
-        return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
+        return np.where(texts.blank, 0.0, 1 / (1 + np.exp(-np.clip(margin, -30, 30))))
 
 
 def _strongest(responses: np.ndarray, texts: Texts) -> np.ndarray:
@@ -114,7 +116,8 @@ def read_texts(texts: pa.Array, buckets: int) -> Texts:
     places = np.full(len(codes) + gap * len(lengths), len(words))
     places[np.arange(len(codes)) + gap * text] = codes
     starts = np.cumsum(lengths + gap) - lengths - gap
-    return Texts(words, places, starts, lengths, counts.argmax(axis=1))
+    blank = pc.equal(pc.binary_length(plain), 0).to_numpy(zero_copy_only=False)
+    return Texts(words, places, starts, lengths, counts.argmax(axis=1), blank)
 
 
 class _Adam:
