@@ -15,7 +15,7 @@ _MICROS_PER_DAY = 86_400_000_000
 def json_string(value: Column) -> Column:
     """A JSON string literal (or ``null``) with every non-ASCII UTF-16 unit
     written as a lower-case ``\\uXXXX`` escape."""
-    quoted = F.regexp_extract(F.to_json(F.array(value)), r"^\[(.*)\]$", 1)
+    quoted = F.regexp_extract(F.to_json(F.array(value)), r"(?s)^\[(.*)\]\z", 1)
     units = F.regexp_extract_all(F.hex(F.encode(quoted, "UTF-16BE")), F.lit("(.{4})"), 1)
     escaped = F.array_join(F.transform(units, lambda g: F.when(
         F.conv(g, 16, 10).cast("int") < 128, F.char(F.conv(g, 16, 10).cast("int")))

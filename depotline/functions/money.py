@@ -20,7 +20,7 @@ _NOT_NUMERIC_CHARS = r"[^0-9.\-]"
 NUMERIC_PREFIX = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)"
 # Canonical money text: optional minus, dollar sign, comma-grouped whole part,
 # exactly two decimals.
-CANONICAL_MONEY = r"^-?\$[0-9]{1,3}(,[0-9]{3})*\.[0-9]{2}$"
+CANONICAL_MONEY = r"^-?\$[0-9]{1,3}(,[0-9]{3})*\.[0-9]{2}\z"
 
 
 def money_prefix(text: Column) -> Column:

@@ -61,8 +61,8 @@ def dimension_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
     The dimension's row count is checked first: up to ``max_broadcast_rows`` it
     is broadcast (no shuffle of the fact side, and a dimension with few keys
     cannot pile the fact rows onto few tasks); beyond that the join falls back
-    to ``salted_join``.
+    to ``salted_join``, with the hot keys of the fact table unless given.
     """
     if dim.count() <= max_broadcast_rows:
         return fact.join(F.broadcast(dim), key, how)
-    return salted_join(fact, dim, key, how, hot=hot)
+    return salted_join(fact, dim, key, how, hot=hot_keys(fact, key) if hot is None else hot)

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotline.functions.jsonline import object_fields, parse_object
+
 
 def merge_upsert(target: DataFrame, source: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Matched keys take every column from ``source`` (nulls included), new keys
@@ -38,9 +40,7 @@ def latest_edit_values(edits: DataFrame, key: str, field: str, body: str = "body
 
 
 def _body_fields(body: F.Column) -> F.Column:
-    parsed = F.try_parse_json(body)
-    return F.when(F.schema_of_variant(parsed).startswith("OBJECT"),
-                  F.try_variant_get(parsed, "$", "map<string,variant>"))
+    return object_fields(parse_object(body))
 
 
 def applicable_edits(edits: DataFrame, field: str, body: str = "body") -> DataFrame:

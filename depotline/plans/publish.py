@@ -103,8 +103,9 @@ class ServingStore:
         return f"{self.root}/tables/{dataset}/{stamp}-{uuid.uuid4().hex[:8]}"
 
     def _commit(self, rows: list[tuple]) -> str:
-        current = self.latest_version()
-        version = f"{(int(current) + 1) if current else 1:010d}"
+        # Folders that a stopped commit left half-written keep their numbers.
+        taken = _list_dirs(self.spark, self._state_root())
+        version = f"{max(map(int, taken), default=0) + 1:010d}"
         (self.spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1)
          .write.mode("errorifexists").parquet(f"{self._state_root()}/{version}"))
         return version
