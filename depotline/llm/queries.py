@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotline.llm import (bpe, language_model, mixing, neighbours, pii, sharding, simhash, toxicity,
-                           vector_duplicates)
+from depotline.llm import (bpe, language_model, mixing, neighbours, pii, secret_scan, sharding, simhash,
+                           toxicity, vector_duplicates)
+from depotline.llm.secret_examples import FINDINGS
 from depotline.sources.tables import read_table
 
 
@@ -57,6 +58,17 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vector_duplicates.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
 
 
+def leaked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidates and secrets in each document, the secrets as ``start:end``."""
+    found = secret_scan.secrets(F.col("text"), secret_scan.train_forest(FINDINGS))
+    real = F.filter("found", lambda s: s["score"] >= 0.5)
+    return (read_table(spark, tables_dir, "documents").select("doc_id", found.alias("found"))
+            .select("doc_id", F.size("found").cast("long").alias("n_candidates"),
+                    F.size(real).cast("long").alias("n_secrets"),
+                    F.array_join(F.transform(real, lambda s: F.concat_ws(":", s["start"], s["end"])), ",")
+                    .alias("secrets")))
+
+
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of each document by a model of four fifths of them."""
     return language_model.score_documents(read_table(spark, tables_dir, "documents"), fold(F.col("doc_id")) != 1)
