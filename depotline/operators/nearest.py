@@ -2,9 +2,9 @@
 
 The warehouse sites form a small dimension (a few dozen rows that do not grow
 with the order volume).  They are gathered into one array by a scalar
-subquery, whose size is checked inside the plan, and every customer row scans
-that array with a higher-order function: no join and no shuffle of the large
-side.  Ties go to the lowest warehouse id.
+subquery, 24 bytes each, and every customer row scans that array with a
+higher-order function: no join and no shuffle of the large side.  Ties go to the
+lowest warehouse id.
 """
 
 from __future__ import annotations
@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 
 from depotline.functions.geo import haversine_miles
 
-# Upper bound on warehouse sites scanned per row; the plan fails with a clear
-# error if the dimension ever grows past it.
-MAX_SITES = 10_000
-
 
 def sites_with_position(warehouses: DataFrame) -> DataFrame:
     """Warehouses with both coordinates, as (warehouse_id, lat, lon) doubles."""
@@ -26,13 +22,10 @@ def sites_with_position(warehouses: DataFrame) -> DataFrame:
                     F.col("longitude").cast("double").alias("lon")))
 
 
-def sites_array(sites: DataFrame, max_sites: int = MAX_SITES) -> Column:
+def sites_array(sites: DataFrame) -> Column:
     """All sites as one sorted ``array<struct<warehouse_id, lat, lon>>`` value."""
     packed = F.array_sort(F.collect_list(F.struct("warehouse_id", "lat", "lon")))
-    checked = F.when(F.size(packed) <= max_sites, packed).otherwise(
-        F.raise_error(F.lit(f"more than {max_sites} warehouse sites; nearest-site lookup "
-                            "needs a spatial index at this size")))
-    return sites.agg(checked.alias("sites")).scalar()
+    return sites.agg(packed.alias("sites")).scalar()
 
 
 def nearest_site(lat: Column, lon: Column, sites: Column) -> Column:

@@ -6,15 +6,18 @@ what reading the files back gives, so a run shows that nothing is lost.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from depotline.functions.jsontext import json_document
 from depotline.plans.serving import current
 from depotline.schema import CUSTOMERS, ORDERS, conform
 from depotline.session import fresh_work_dir
-from depotline.sources.files import read_csv, read_json_arrays, write_csv, write_json_arrays
+from depotline.sources.files import land_json, read_csv, read_json_arrays, write_csv, write_json_arrays
+from depotline.sources.tables import read_bronze
 
 
 def _without_ingest_time(schema: StructType) -> StructType:
@@ -51,6 +54,21 @@ def export_json_array(spark: SparkSession, tables_dir: str, path: str | None = N
     return read_json_arrays(spark, path, schema)
 
 
+def land_serving_orders(spark: SparkSession, tables_dir: str, landing_root: str | None = None) -> DataFrame:
+    """Land the serving orders as JSON Lines in the dated landing folder of the newest
+    ingest time, and read them back with their folder."""
+    schema = _without_ingest_time(ORDERS.schema)
+    run_time = read_bronze(spark, tables_dir, "orders").agg(F.unix_micros(F.max("_ingest_timestamp"))).first()[0]
+    root = landing_root or fresh_work_dir(spark, "landing")
+    folder = run_time is not None and land_json(
+        serving_orders(spark, tables_dir).select(*schema.fieldNames()), root, "orders",
+        datetime.fromtimestamp(run_time / 1e6, timezone.utc), known_non_empty=True)
+    if not folder:
+        return spark.createDataFrame([], StructType([StructField("folder", StringType()), *schema.fields]))
+    return (spark.read.schema(schema).json(folder)
+            .select(F.lit(folder[len(root.rstrip("/")) + 1:]).alias("folder"), *schema.fieldNames()))
+
+
 def order_documents(orders: DataFrame) -> DataFrame:
     """One JSON document per serving order, members in serving column order."""
     members = [(f.name, F.col(f.name), f.dataType) for f in ORDERS.schema.fields]

@@ -13,11 +13,13 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 
 from depotline.functions.geo import haversine_miles
 from depotline.functions.money import parse_money
-from depotline.operators.current import INGEST_TS
+from depotline.operators.current import INGEST_TS, current_rows
+from depotline.operators.joins import hot_keys, salted_join
 from depotline.operators.kmeans import kmeans
 from depotline.operators.nearest import sites_with_position
 from depotline.plans.serving import current
 from depotline.plans.shipping import customer_shipping
+from depotline.session import checkpoint_dir
 from depotline.sources.tables import read_bronze
 
 _CLUSTER_SCHEMA = StructType([
@@ -51,10 +53,13 @@ def _label(column: F.Column) -> F.Column:
     return F.when(F.length(text) > 0, text).otherwise(F.lit("unknown"))
 
 
-def _order_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current orders with numeric and categorical features from the order,
-    its customer and its product."""
-    orders = current(spark, tables_dir, "orders")
+def _status(column: F.Column) -> F.Column:
+    return F.trim(F.initcap(column))
+
+
+def _order_features(spark: SparkSession, tables_dir: str, orders: DataFrame) -> DataFrame:
+    """Order versions with numeric and categorical features from the version itself,
+    its customer and its product.  Busy customers and products are spread over tasks."""
     customers = current(spark, tables_dir, "customers")
     products = current(spark, tables_dir, "products").select(
         "product_id", _label(F.lower("category")).alias("category"),
@@ -62,49 +67,49 @@ def _order_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     shipping = customer_shipping(customers, current(spark, tables_dir, "warehouses")).select(
         "customer_id", _label(F.col("customer_tier")).alias("tier"),
         F.coalesce("distance_miles", F.lit(-1.0)).alias("distance"))
-    status = F.trim(F.initcap(F.col("status")))
-    return (orders.join(shipping, "customer_id", "left").join(products, "product_id", "left")
-            .select("order_id", "status", status.alias("status_norm"),
-                    F.coalesce(F.col("quantity").cast("double"), F.lit(0.0)).alias("quantity"),
-                    parse_money(F.col("total_amount")).cast("double").alias("amount"),
-                    F.coalesce("price", F.lit(0.0)).alias("price"),
-                    F.coalesce("distance", F.lit(-1.0)).alias("distance"),
-                    F.coalesce("tier", F.lit("unknown")).alias("tier"),
-                    F.coalesce("category", F.lit("unknown")).alias("category"),
-                    F.col("coupon").isNotNull().cast("double").alias("has_coupon")))
+    history = read_bronze(spark, tables_dir, "orders")
+    joined = salted_join(orders, shipping, "customer_id", hot=hot_keys(history, "customer_id"), salt_by=["order_id"])
+    joined = salted_join(joined, products, "product_id", hot=hot_keys(history, "product_id"), salt_by=["order_id"])
+    return joined.select("order_id", "status", _status(F.col("status")).alias("status_norm"),
+                         F.coalesce(F.col("quantity").cast("double"), F.lit(0.0)).alias("quantity"),
+                         parse_money(F.col("total_amount")).cast("double").alias("amount"),
+                         F.coalesce("price", F.lit(0.0)).alias("price"),
+                         F.coalesce("distance", F.lit(-1.0)).alias("distance"),
+                         F.coalesce("tier", F.lit("unknown")).alias("tier"),
+                         F.coalesce("category", F.lit("unknown")).alias("category"),
+                         F.col("coupon").isNotNull().cast("double").alias("has_coupon"))
 
 
 def cancellation_pipeline() -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
-                for c in ("tier", "category")]
-    encoder = OneHotEncoder(inputCols=["tier_ix", "category_ix"], outputCols=["tier_oh", "category_oh"])
+                for c in ("status_norm", "tier", "category")]
+    encoder = OneHotEncoder(inputCols=["status_norm_ix", "tier_ix", "category_ix"],
+                            outputCols=["status_oh", "tier_oh", "category_oh"])
     assembler = VectorAssembler(inputCols=["quantity", "amount", "price", "distance", "has_coupon",
-                                           "tier_oh", "category_oh"], outputCol="features")
+                                           "status_oh", "tier_oh", "category_oh"], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,
                                standardization=True)
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
 def cancellation_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ended orders (delivered or cancelled) labelled 1 when cancelled."""
-    features = _order_features(spark, tables_dir)
-    return (features.where(F.col("status_norm").isin(*ENDED_STATUSES))
-            .withColumn("label", (F.col("status_norm") == "Cancelled").cast("double")))
+    """What was known of ended orders while they were open: the newest version of each
+    open status, labelled 1 if the order was cancelled in the end."""
+    ended = (current(spark, tables_dir, "orders")
+             .select("order_id", (_status(F.col("status")) == "Cancelled").cast("double").alias("label"),
+                     _status(F.col("status")).alias("outcome"))
+             .where(F.col("outcome").isin(*ENDED_STATUSES)).drop("outcome"))
+    versions = (read_bronze(spark, tables_dir, "orders").where(_status(F.col("status")).isin(*OPEN_STATUSES)))
+    return _order_features(spark, tables_dir, current_rows(versions, ["order_id", "status"])).join(ended, "order_id")
 
 
 def cancellation_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on ended orders; score each open order's chance of ending cancelled.
-
-    The feature table (current orders joined to customers, products and
-    shipping) is persisted so that fitting the pipeline's stages does not
-    recompute it each time.
-    """
-    features = _order_features(spark, tables_dir).persist()
-    training = (features.where(F.col("status_norm").isin(*ENDED_STATUSES))
-                .withColumn("label", (F.col("status_norm") == "Cancelled").cast("double")))
-    model = cancellation_pipeline().fit(training)
-    open_orders = features.where(F.col("status_norm").isin(*OPEN_STATUSES))
-    scored = model.transform(open_orders)
+    """Learn from ended orders, as they were while open, which ones are cancelled;
+    score each open order's chance of ending that way."""
+    checkpoint_dir(spark)
+    model = cancellation_pipeline().fit(cancellation_training_set(spark, tables_dir).checkpoint())
+    orders = current(spark, tables_dir, "orders").where(_status(F.col("status")).isin(*OPEN_STATUSES))
+    scored = model.transform(_order_features(spark, tables_dir, orders))
     return scored.select("order_id", "status",
                          vector_to_array("probability")[1].alias("cancel_probability"))
 
@@ -129,22 +134,24 @@ def _transit_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         "customer_id", _label(F.col("customer_tier")).alias("tier"),
         F.col("latitude").alias("c_lat"), F.col("longitude").alias("c_lon"))
     sites = sites_with_position(current(spark, tables_dir, "warehouses"))
-    joined = (orders.join(customers, "customer_id", "left")
+    busy = hot_keys(read_bronze(spark, tables_dir, "orders"), "customer_id")
+    joined = (salted_join(orders, customers, "customer_id", hot=busy, salt_by=["order_id"])
               .join(sites.withColumnRenamed("lat", "w_lat").withColumnRenamed("lon", "w_lon"),
                     "warehouse_id", "left"))
     miles = haversine_miles(F.col("c_lat"), F.col("c_lon"), F.col("w_lat"), F.col("w_lon"))
     return joined.select("order_id", "status", F.coalesce(miles, F.lit(-1.0)).alias("distance"),
                          F.coalesce("tier", F.lit("unknown")).alias("tier"),
-                         F.coalesce(F.col("warehouse_id").cast("string"), F.lit("none")).alias("warehouse"))
+                         F.coalesce("w_lat", F.lit(-90.0)).alias("site_lat"),
+                         F.coalesce("w_lon", F.lit(-180.0)).alias("site_lon"))
 
 
 def transit_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
-                for c in ("tier", "warehouse")]
-    assembler = VectorAssembler(inputCols=["distance", "tier_ix", "warehouse_ix"], outputCol="features")
+    """The warehouse enters by its position, so any number of warehouses will do."""
+    indexer = StringIndexer(inputCol="tier", outputCol="tier_ix", handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=["distance", "tier_ix", "site_lat", "site_lon"], outputCol="features")
     model = GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, maxBins=64,
                          seed=11)
-    return Pipeline(stages=[*indexers, assembler, model])
+    return Pipeline(stages=[indexer, assembler, model])
 
 
 def transit_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,11 +159,9 @@ def transit_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def transit_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Learn shipped-to-delivered hours; predict them for every open order.
-
-    The feature table is persisted so that fitting does not recompute it.
-    """
-    features = _transit_features(spark, tables_dir).persist()
+    """Learn shipped-to-delivered hours; predict them for every open order."""
+    checkpoint_dir(spark)
+    features = _transit_features(spark, tables_dir).checkpoint()
     model = transit_pipeline().fit(features.join(delivery_hours(spark, tables_dir), "order_id"))
     status = F.trim(F.initcap(F.col("status")))
     open_orders = features.where(status.isin(*OPEN_STATUSES))

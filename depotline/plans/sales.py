@@ -244,3 +244,15 @@ def canonical_money_text(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("price").alias("money_text"))
     both = orders.unionByName(products)
     return both.withColumn("canonical", format_money(parse_money(F.col("money_text"))))
+
+
+def open_order_stock_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product with orders still to be shipped: units needed, in stock and lacking."""
+    needed = (current(spark, tables_dir, "orders").where(F.col("status").isin("Pending", "Processing"))
+              .groupBy("product_id")
+              .agg(F.count(F.lit(1)).alias("open_orders"),
+                   F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("open_units")))
+    stock = current(spark, tables_dir, "products").select("product_id", "stock_quantity")
+    lacking = F.when(F.col("stock_quantity").isNotNull(),
+                     F.greatest(F.lit(0).cast("long"), F.col("open_units") - F.col("stock_quantity")))
+    return needed.join(stock, "product_id", "left").withColumn("shortfall", lacking)

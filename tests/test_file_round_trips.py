@@ -10,6 +10,7 @@ from decimal import Decimal
 from pyspark.sql.types import (DateType, DecimalType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
+from depotline.plans import exports
 from depotline.sources.files import read_csv, read_json_arrays, write_csv, write_json_arrays
 
 SCHEMA = StructType([
@@ -56,3 +57,11 @@ def test_json_arrays_round_trip_and_bound(spark, tmp_path):
     assert sum(sizes) == 15 and max(sizes) <= 4
     back = read_json_arrays(spark, path, SCHEMA)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_landed_orders_read_back_and_append(spark, sf0001, tmp_path):
+    landed = exports.land_serving_orders(spark, sf0001, str(tmp_path))
+    orders = exports.serving_orders(spark, sf0001).drop("_ingest_timestamp")
+    assert landed.drop("folder").exceptAll(orders).count() == 0
+    assert landed.count() == orders.count()
+    assert exports.land_serving_orders(spark, sf0001, str(tmp_path)).count() == 2 * orders.count()

@@ -54,10 +54,10 @@ def test_site_clustering_matches_python(spark, sf001):
 
 def test_cancellation_model_on_held_out_orders(spark, sf001):
     data = models.cancellation_training_set(spark, sf001)
-    train, test = data.randomSplit([0.75, 0.25], seed=5)
-    model = models.cancellation_pipeline().fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
-    assert 0.0 <= auc <= 1.0
+    held_out = F.pmod(F.xxhash64("order_id"), F.lit(3)) == 0
+    model = models.cancellation_pipeline().fit(data.where(~held_out))
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(data.where(held_out)))
+    assert auc >= 0.53
     scored = models.cancellation_risk_model(spark, sf001)
     probs = [r.cancel_probability for r in scored.collect()]
     assert probs and all(0.0 <= p <= 1.0 for p in probs)

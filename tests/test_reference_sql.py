@@ -15,6 +15,7 @@ QUERIES = {
     "revenue_by_category": sales.revenue_by_category,
     "top_customers_by_revenue": sales.top_customers_by_revenue,
     "top_products_by_units": sales.top_products_by_units,
+    "open_order_stock_shortfall": sales.open_order_stock_shortfall,
     "customer_value_summary": sales.customer_value_summary,
     "cancellation_rate_by_tier": sales.cancellation_rate_by_tier,
     "coupon_usage_summary": sales.coupon_usage_summary,

@@ -78,3 +78,12 @@ def test_shared_position_goes_to_lower_id(spark):
 def test_calendar_days(spark):
     df = spark.createDataFrame([(date(2024, 2, 28), 2), (date(2024, 12, 28), 7)], "d date, n int")
     assert [r[0] for r in df.select(F.date_add("d", F.col("n"))).collect()] == [date(2024, 3, 1), date(2025, 1, 4)]
+
+
+def test_more_than_ten_thousand_sites(spark):
+    sites = spark.range(12_000).select(F.col("id").alias("warehouse_id"), (F.col("id") / 200.0).alias("latitude"),
+                                       F.lit(10.0).alias("longitude"))
+    customers = spark.createDataFrame([(1, "Gold", 30.0, 10.0), (2, None, None, 1.0)],
+                                      "customer_id long, customer_tier string, latitude double, longitude double")
+    found = {row.customer_id: row.nearest_warehouse_id for row in customer_shipping(customers, sites).collect()}
+    assert found == {1: 6000, 2: None}
