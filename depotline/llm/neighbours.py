@@ -107,20 +107,20 @@ def nearest_neighbours(table: DataFrame, is_query: Column, top: int = 20,
 
     Queries are the rows where ``is_query`` holds; all other rows are candidates of
     every query.  Ties go to the smaller id.  With fewer candidates all are returned.
-    Unusable vectors (see ``usable_vectors``) take no part, a table without usable
-    vectors gives an empty result, and further columns are only read by ``is_query``.
+    Unusable vectors (see ``usable_vectors``) take no part, rows that repeat an id are
+    one vector, a table without usable vectors gives an empty result, and further
+    columns are only read by ``is_query``.
     """
     spark = table.sparkSession
     checkpoint_dir(spark)
-    rows = usable_vectors(table).checkpoint()
-    asked = usable_vectors(table.where(is_query))
+    rows = usable_vectors(table).groupBy("vec_id").agg(F.min("vector").alias("vector")).checkpoint()
     sample = sampled_vectors(rows, 4 * settings.pivots)
     schema = "query_id long, vec_id long, score double"
     if not len(sample):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     size, longest = rows.agg(F.count(F.lit(1)), F.sqrt(F.max(square))).first()
-    asked = rows.join(asked.select("vec_id").distinct(), "vec_id", "left_semi")
+    asked = rows.join(table.where(is_query).select(F.col("vec_id").cast("long")), "vec_id", "left_semi")
     blocks, groups = -(-size // settings.member_block), -(-asked.count() // settings.query_block)
     shared = spark.sparkContext.broadcast(choose_pivots(sample, settings.pivots))
 

@@ -28,9 +28,11 @@ from depotline.llm.pii_examples import EXAMPLES
 from depotline.llm.text import buffer_of, text_ranges
 
 KINDS = ("email", "ip", "card", "phone")
+# A run that starts like an address but does not go on like one is matched without the
+# named group and left out.  So it is read once, not again from each of its characters.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"),
+    "email": re.compile(r"[A-Za-z0-9._%+-]++(?P<rest>@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+)?"),
+    "ip": re.compile(r"[0-9]++(?P<rest>\.[0-9]++\.[0-9]++\.[0-9]++)?"),
     "card": re.compile(r"[0-9](?:[ -]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
@@ -61,10 +63,15 @@ def is_valid(kind: str, found: str) -> bool:
     return 9 <= len(digits) <= 15
 
 
+def is_complete(match: re.Match | None) -> bool:
+    return match is not None and match.groupdict(default="").get("rest") != ""
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """``(start, kind number, end)`` of all valid pattern matches, in order."""
     return sorted((match.start(), number, match.end()) for number, kind in enumerate(KINDS)
-                  for match in PATTERNS[kind].finditer(text) if is_valid(kind, match.group()))
+                  for match in PATTERNS[kind].finditer(text)
+                  if is_complete(match) and is_valid(kind, match.group()))
 
 
 @lru_cache(maxsize=50_000)
@@ -76,7 +83,7 @@ def word_features(word: str) -> tuple[str, ...]:
     digits = re.sub("[^0-9]", "", core)
     found = [f"full {full}", "short " + re.sub("9+", "9", full), f"digits {len(digits)}",
              "start " + full[:2]]
-    if PATTERNS["ip"].fullmatch(core):
+    if is_complete(PATTERNS["ip"].fullmatch(core)):
         found.append(f"address {is_valid('ip', core)}")
     if core.isascii() and core.isdigit() and len(core) >= 12:
         found.append(f"check digit {is_valid('card', core)}")

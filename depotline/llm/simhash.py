@@ -20,10 +20,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotline.llm.text import buffer_of, text_slices, words_per_text
+from depotline.llm.text import buffer_of, text_ranges, words_per_text
 from depotline.operators.graph import linked_components
 from depotline.session import checkpoint_dir
 
@@ -130,14 +130,13 @@ def fingerprints(texts: pa.Array, shingle: int = 3) -> np.ndarray:
     return out
 
 
-def document_fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``(doc_id, fingerprint)`` with the fingerprint as a signed long."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            prints = fingerprints(batch.column(1), shingle).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints)], ["doc_id", "fingerprint"])
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(run, "doc_id long, fingerprint long"))
+def text_fingerprint(text: Column, shingle: int = 3) -> Column:
+    """SimHash of each text as a signed long; see ``fingerprints``."""
+    @F.arrow_udf("long")
+    def run(texts: pa.Array) -> pa.Array:
+        parts = [fingerprints(texts.slice(start, end - start), shingle) for start, end in text_ranges(texts)]
+        return pa.array(np.concatenate(parts or [np.zeros(0, np.uint64)]).view(np.int64))
+    return run(text.cast("string"))
 
 
 def bit_planes(prints: np.ndarray) -> np.ndarray:
@@ -282,7 +281,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     empty result, and other columns of ``docs`` are not read.
     """
     checkpoint_dir(docs.sparkSession)
-    prints = document_fingerprints(docs, shingle).checkpoint()
+    prints = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+                         text_fingerprint(F.col("text"), shingle).alias("fingerprint")).checkpoint()
     classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
     found = linked_components(link_classes(classes.where("first_id is not null"), radius))
     named = (classes.join(found, F.col("first_id") == F.col("node"), "left")
@@ -291,7 +291,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """``docs`` with the document of smallest id of each near-duplicate component only."""
-    surplus = (near_duplicates(docs, shingle, radius).where(F.col("doc_id") != F.col("component_id"))
-               .select("doc_id").distinct())
-    return docs.join(surplus, "doc_id", "left_anti").select(*[F.col(f"`{name}`") for name in docs.columns])
+    """One row of ``docs`` for each near-duplicate component, with all its columns.
+
+    It is the row of smallest ``doc_id``.  Where several rows have that id, those that
+    repeat each other count once, and of different texts one stays.  Rows without
+    an id stay only where no linked row has one, once for each fingerprint.
+    """
+    alone = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
+    chosen = (near_duplicates(docs, shingle, radius).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+              .groupBy("component_id", alone).agg(F.min("fingerprint").alias("fingerprint")))
+    key = lambda name: (F.coalesce(F.col(name).cast("long"), F.lit(0)).alias("id"), F.col(name).isNull().alias("no_id"))
+    rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("doc"), *key("doc_id"),
+                       text_fingerprint(F.col("text"), shingle).alias("fingerprint"))
+    names = ["id", "no_id", "fingerprint"]
+    return (rows.join(chosen.select(*key("component_id"), "fingerprint"), names, "left_semi")
+            .dropDuplicates(names).select("doc.*"))
