@@ -1,28 +1,35 @@
 """Publishing Bronze increments into serving tables, and schema migration.
 
 A serving store is a folder holding immutable table versions and a series of
-state versions::
+commits::
 
-    <root>/tables/<dataset>/<version>/   Parquet snapshot of one serving table
-    <root>/_state/<version>/             one row per dataset: mark, updated_at,
-                                         table folder, rows published
+    <root>/tables/<dataset>/version=<v>/   Parquet snapshot of one serving table
+    <root>/commits/commit=<n>/             one row per dataset: mark, updated_at,
+                                           table folder, rows published
 
-A publish writes every changed table to a new folder first and then writes one
-new state version; readers take the newest complete state version, so the four
-tables and their marks become visible together.  A failure before the state is
-written leaves the previous state in force.  One writer at a time is assumed.
+A publish writes every changed table to a new folder first, then one new commit
+under a hidden name, and renames it.  Readers take the newest commit, so the four
+tables and their marks become visible together; a failure before the rename leaves
+the previous commit in force.  One writer at a time is assumed.
+
+``create_named_tables`` gives the tables and marks names in a catalog namespace.
+Each name is a view that looks up the newest commit whenever it is read, so names
+are created once and a publish changes all of them at the same moment.
 """
 
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from depotline.functions.calendar import utc_date, utc_midnight_after
 from depotline.operators.current import INGEST_TS, at_or_before, current_rows, since_mark
 from depotline.operators.merge import merge_upsert
 from depotline.schema import DATASETS, PUBLISH_ORDER, Dataset, conform, conform_problems
@@ -67,19 +74,35 @@ class ServingStore:
     spark: SparkSession
     root: str
 
-    def _state_root(self) -> str:
-        return f"{self.root}/_state"
+    def _commit_folder(self, version: str = "") -> str:
+        return f"{self.root}/commits" + (f"/commit={version}" if version else "")
+
+    def _versions(self) -> list[str]:
+        return [name.removeprefix("commit=") for name in _list_dirs(self.spark, self._commit_folder())
+                if name.startswith("commit=")]
 
     def latest_version(self) -> str | None:
-        done = [v for v in _list_dirs(self.spark, self._state_root())
-                if _exists(self.spark, f"{self._state_root()}/{v}/_SUCCESS")]
+        done = [v for v in self._versions() if _exists(self.spark, f"{self._commit_folder(v)}/_SUCCESS")]
         return done[-1] if done else None
 
     def state(self) -> DataFrame:
         version = self.latest_version()
         if version is None:
             return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(f"{self._state_root()}/{version}")
+        return self.spark.read.schema(STATE_SCHEMA).parquet(self._commit_folder(version))
+
+    def history(self) -> DataFrame:
+        """The state of every commit, with its number in ``commit``."""
+        return (self.spark.read.schema(StructType([*STATE_SCHEMA.fields, StructField("commit", LongType())]))
+                .parquet(self._commit_folder()))
+
+    def table_as_of(self, dataset: str, commit: int) -> DataFrame:
+        """A serving table as it was after ``commit``; later commits do not change it."""
+        path = (self.history().where((F.col("dataset_name") == dataset) & (F.col("commit") == commit))
+                .select("table_path").first())
+        if path is None:
+            raise KeyError(f"commit {commit} has no serving table for {dataset}")
+        return self.spark.read.schema(DATASETS[dataset].schema).parquet(path[0])
 
     def ensure(self) -> None:
         """Create the store with empty typed tables and no marks if absent."""
@@ -100,14 +123,17 @@ class ServingStore:
 
     def _new_table_path(self, dataset: str) -> str:
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
-        return f"{self.root}/tables/{dataset}/{stamp}-{uuid.uuid4().hex[:8]}"
+        return f"{self.root}/tables/{dataset}/version=v{stamp}-{uuid.uuid4().hex[:8]}"
 
     def _commit(self, rows: list[tuple]) -> str:
         # Folders that a stopped commit left half-written keep their numbers.
-        taken = _list_dirs(self.spark, self._state_root())
-        version = f"{max(map(int, taken), default=0) + 1:010d}"
-        (self.spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").parquet(f"{self._state_root()}/{version}"))
+        version = f"{max(map(int, self._versions()), default=0) + 1:010d}"
+        # Readers skip names with an underscore, so they see the commit once it is renamed.
+        written = f"{self._commit_folder()}/_new-{uuid.uuid4().hex}"
+        self.spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1).write.parquet(written)
+        fs, source = _fs(self.spark, written)
+        if not fs.rename(source, _fs(self.spark, self._commit_folder(version))[1]):
+            raise PublishError(f"commit {version} could not be made visible")
         return version
 
 
@@ -151,28 +177,30 @@ def publish(spark: SparkSession, store: ServingStore, bronze_tables: dict[str, D
     clock = clock or datetime.now(timezone.utc)
     checkpoint_dir(spark)
     state = {r["dataset_name"]: r for r in store.state().collect()}
-    rows = []
-    for name in PUBLISH_ORDER:
-        dataset = DATASETS[name]
-        old = state[name]
-        inc = _increment(bronze_tables[name], dataset, old["last_ingest_timestamp"])
-        inc = inc.withColumn("_problem", conform_problems(inc, dataset)).checkpoint()
-        stats = inc.agg(F.count(F.lit(1)).alias("n"), F.max(INGEST_TS).alias("mark"),
-                        F.max("_problem").alias("problem")).first()
-        if stats["problem"] is not None:
-            raise PublishError(f"{name}: {stats['problem']}")
-        if stats["n"] == 0:
-            rows.append((name, old["last_ingest_timestamp"], old["updated_at"], old["table_path"], 0))
-            continue
-        target = spark.read.schema(dataset.schema).parquet(old["table_path"])
-        merged = merge_upsert(target, conform(inc.drop("_problem"), dataset), dataset.key)
-        path = store._new_table_path(name)
-        merged.write.parquet(path)
-        rows.append((name, stats["mark"], clock, path, stats["n"]))
+    # The datasets do not depend on each other, so their jobs run side by side.
+    with ThreadPoolExecutor(len(PUBLISH_ORDER)) as pool:
+        rows = list(pool.map(lambda name: _write_merged(store, DATASETS[name], state[name],
+                                                        bronze_tables[name], clock), PUBLISH_ORDER))
     store._commit(rows)
     return store.state()
 
 
+def _write_merged(store: ServingStore, dataset: Dataset, old: Row, bronze: DataFrame, clock: datetime) -> tuple:
+    """Write one serving table with its increment; returns its row of the next commit."""
+    inc = _increment(bronze, dataset, old["last_ingest_timestamp"])
+    inc = inc.withColumn("_problem", conform_problems(inc, dataset)).checkpoint()
+    stats = inc.agg(F.count(F.lit(1)).alias("n"), F.max(INGEST_TS).alias("mark"),
+                    F.max("_problem").alias("problem")).first()
+    if stats["problem"] is not None:
+        raise PublishError(f"{dataset.name}: {stats['problem']}")
+    if stats["n"] == 0:
+        return dataset.name, old["last_ingest_timestamp"], old["updated_at"], old["table_path"], 0
+    target = store.spark.read.schema(dataset.schema).parquet(old["table_path"])
+    path = store._new_table_path(dataset.name)
+    merge_upsert(target, conform(inc.drop("_problem"), dataset), dataset.key).write.parquet(path)
+    return dataset.name, stats["mark"], clock, path, stats["n"]
+
+
 def bronze_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {name: read_bronze(spark, tables_dir, name) for name in PUBLISH_ORDER}
 
@@ -188,6 +216,72 @@ def publish_serving_tables(spark: SparkSession, tables_dir: str,
                         F.col("last_ingest_timestamp").alias("new_mark"))
 
 
+MARKS_TABLE = "ingestion_watermark"
+
+
+def create_named_tables(store: ServingStore, database: str) -> list[str]:
+    """Create the namespace and its five tables if absent: the serving tables and
+    the marks of the datasets that have one.  Returns the tables' full names."""
+    spark = store.spark
+    store.ensure()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    newest = f"SELECT * FROM parquet.`{store.root}/commits` WHERE commit = " \
+             f"(SELECT max(commit) FROM parquet.`{store.root}/commits`)"
+    for name in PUBLISH_ORDER:
+        columns = ", ".join(f"`{column}`" for column in DATASETS[name].column_names)
+        spark.sql(f"""
+            CREATE VIEW IF NOT EXISTS `{database}`.`{name}` AS
+            SELECT {columns} FROM parquet.`{store.root}/tables/{name}`
+            WHERE version = (SELECT max(substring_index(table_path, 'version=', -1)) FROM ({newest})
+                             WHERE dataset_name = '{name}')""")
+    spark.sql(f"""
+        CREATE VIEW IF NOT EXISTS `{database}`.`{MARKS_TABLE}` AS
+        SELECT dataset_name, last_ingest_timestamp, updated_at FROM ({newest})
+        WHERE last_ingest_timestamp IS NOT NULL""")
+    return [f"`{database}`.`{name}`" for name in (*PUBLISH_ORDER, MARKS_TABLE)]
+
+
+def serving_tables_by_name(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Publish into named tables and report what a reader finds under each name:
+    columns, rows and the newest ingest time."""
+    store = ServingStore(spark, fresh_work_dir(spark, "serving"))
+    names = create_named_tables(store, database or f"serving_{uuid.uuid4().hex[:12]}")
+    bootstrap_store(spark, store, tables_dir)
+    publish(spark, store, bronze_tables(spark, tables_dir))
+    parts = []
+    for name in names:
+        table = spark.table(name)
+        newest = "last_ingest_timestamp" if "last_ingest_timestamp" in table.columns else INGEST_TS
+        parts.append(table.agg(F.count(F.lit(1)).alias("row_count"), F.max(newest).alias("newest"))
+                     .select(F.lit(name.split("`")[3]).alias("table_name"),
+                             F.lit(len(table.columns)).alias("column_count"), "row_count", "newest"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def serving_store_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish at the end of each month that has Bronze rows and list what every
+    commit holds: marks, keys taken and rows of each table as of that commit."""
+    tables = bronze_tables(spark, tables_dir)
+    month = F.trunc(utc_date(F.col(INGEST_TS)), "month").alias("month")
+    months = reduce(DataFrame.union, [table.select(month) for table in tables.values()])
+    store = ServingStore(spark, fresh_work_dir(spark, "serving"))
+    store.ensure()
+    first = int(store.latest_version()) + 1
+    for row in months.where("month is not null").distinct().orderBy("month").collect():
+        end = utc_midnight_after(F.last_day(F.lit(row["month"])))
+        publish(spark, store, {name: table.where(F.col(INGEST_TS) < end) for name, table in tables.items()})
+    # Every folder of a table is counted once, however many commits refer to it.
+    counted = reduce(DataFrame.union, [
+        spark.read.parquet(f"{store.root}/tables/{name}").groupBy("version").agg(F.count(F.lit(1)).alias("table_rows"))
+        for name in PUBLISH_ORDER])
+    return (store.history().where(F.col("commit") >= first)
+            .withColumn("version", F.substring_index("table_path", "version=", -1))
+            .join(counted, "version", "left")
+            .select((F.col("commit") - first + 1).cast("int").alias("commit_no"), "dataset_name",
+                    "last_ingest_timestamp", "rows_published",
+                    F.coalesce("table_rows", F.lit(0)).cast("long").alias("table_rows")))
+
+
 def increment_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dataset, what the next publish would take: distinct keys among the
     Bronze rows stamped after the stored mark, and the mark it would move to

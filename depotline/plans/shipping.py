@@ -173,3 +173,29 @@ def delivery_promise_kept(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count_if(late).alias("late_orders"),
                  F.avg(F.greatest(F.col("days_late"), F.lit(0))).alias("mean_days_late"),
                  F.max("days_late").cast("int").alias("max_days_late")))
+
+
+def warehouse_closure_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per positioned warehouse: the orders it is nearest to and, if it closed and the
+    next nearest took over, how many would take longer and the days and miles added."""
+    sites = sites_with_position(current(spark, tables_dir, "warehouses"))
+    customers = (current(spark, tables_dir, "customers").where("latitude is not null and longitude is not null")
+                 .select("customer_id", "customer_tier", "latitude", "longitude", sites_array(sites).alias("sites")))
+    nearest = lambda among: nearest_site(F.col("latitude"), F.col("longitude"), among)
+    days = lambda site: tier_transit_days(base_transit_days(site["miles"]), F.col("customer_tier"))
+    moved = (customers.withColumn("own", nearest(F.col("sites")))
+             .withColumn("next", nearest(F.filter("sites", lambda s: s["warehouse_id"] != F.col("own.warehouse_id"))))
+             .select("customer_id", F.col("own.warehouse_id").alias("warehouse_id"),
+                     (days(F.col("next")) - days(F.col("own"))).alias("more_days"),
+                     (F.col("next.miles") - F.col("own.miles")).alias("more_miles")))
+    placed = current(spark, tables_dir, "orders").groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    impact = (placed.join(moved, "customer_id").groupBy("warehouse_id")
+              .agg(F.sum("n").alias("orders"),
+                   F.sum(F.when(F.col("more_days") > 0, F.col("n")).otherwise(0)).alias("slower_orders"),
+                   F.sum(F.col("more_days") * F.col("n")).alias("extra_days"),
+                   F.sum(F.col("more_miles") * F.col("n")).alias("extra_miles")))
+    others = sites.select(F.count(F.lit(1)) > 1).scalar()
+    known = lambda name: F.when(others, F.coalesce(F.col(name), F.lit(0))).alias(name)
+    return (sites.select("warehouse_id").join(impact, "warehouse_id", "left")
+            .select("warehouse_id", F.coalesce("orders", F.lit(0)).alias("orders"),
+                    known("slower_orders"), known("extra_days"), known("extra_miles")))

@@ -136,18 +136,16 @@ def generate_and_land(spark: SparkSession, landing_root: str, run_time: datetime
                       counts: dict[str, int] | None = None) -> DataFrame:
     """Generate every dataset and land it as JSON Lines under its dated folder.
 
-    A failed write does not stop the others.  Returns one row per dataset:
-    rows written and whether the write succeeded.
+    A failed write does not stop the others.  Returns one row per dataset: rows
+    written, whether the write succeeded, and otherwise why not.
     """
     counts = counts or DEFAULT_COUNTS
     summary = []
     for dataset, n in counts.items():
         try:
-            rows_df = generate(spark, dataset, n)
-            rows = rows_df.count()
-            if rows:
-                land_json(rows_df, landing_root, dataset, run_time, known_non_empty=True)
-            summary.append((dataset, rows, True))
-        except Exception:
-            summary.append((dataset, 0, False))
-    return spark.createDataFrame(summary, "dataset string, rows long, written boolean")
+            if n:
+                land_json(generate(spark, dataset, n), landing_root, dataset, run_time, known_non_empty=True)
+            summary.append((dataset, n, True, None))
+        except Exception as failure:
+            summary.append((dataset, 0, False, f"{type(failure).__name__}: {failure}"[:1000]))
+    return spark.createDataFrame(summary, "dataset string, rows long, written boolean, problem string")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from depotline.plans import (audits, dashboard, edits, exports, history, landing, publish, reports,
-                             sales, shipping)
+                             sales, shipping, stand_in, validation)
 from tests.duckdb_compare import SQL_DIR, assert_same_rows, duckdb_rows, reference_sql
 
 QUERIES = {
@@ -73,6 +73,11 @@ QUERIES = {
     "export_json_array": exports.export_json_array,
     "publish_serving_tables": publish.publish_serving_tables,
     "migrate_add_columns": publish.migrate_legacy_tables,
+    "serving_tables_by_name": publish.serving_tables_by_name,
+    "serving_store_history": publish.serving_store_history,
+    "validate_entities": validation.validate_entities,
+    "warehouse_closure_impact": shipping.warehouse_closure_impact,
+    "generated_dataset_summary": stand_in.generated_dataset_summary,
 }
 
 ORDERED = {"product_categories", "dashboard_snapshot", "orders_by_status", "tier_breakdown",
