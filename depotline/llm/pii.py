@@ -287,24 +287,28 @@ def personal_data(text: Column, tagger: Tagger) -> Column:
     return spans(text.cast("string"))
 
 
+def _masked(text: str, spans: list[tuple[int, int, int, bool]]) -> str:
+    pieces, place = [], 0
+    for first, kind, last, _ in spans:
+        if last > place:
+            pieces += [text[place:first], f"[{KINDS[kind]}]"] if first >= place else []
+            place = last
+    return "".join(pieces) + text[place:]
+
+
 def redact(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """``docs`` with every entry in ``text`` replaced by its kind in brackets, and
     ``n_chars`` counted anew where there is such a column.  Null texts stay null."""
     @F.arrow_udf("string")
     def clean(texts: pa.Array) -> pa.Array:
-        rows: list[str | None] = []
+        parts = []
         for start, end in text_ranges(texts):
             part = texts.slice(start, end - start)
-            for text, found in zip(part.to_pylist(), find_spans(part, tagger)):
-                if found:
-                    pieces, place = [], 0
-                    for first, kind, last, _ in found:
-                        if last > place:
-                            pieces += [text[place:first], f"[{KINDS[kind]}]"] if first >= place else []
-                            place = last
-                    text = "".join(pieces) + text[place:]
-                rows.append(text)
-        return pa.array(rows, pa.string())
+            found = find_spans(part, tagger)
+            masked = [_masked(part[row].as_py(), spans) for row, spans in enumerate(found) if spans]
+            parts.append(pc.replace_with_mask(part, pa.array([bool(spans) for spans in found], pa.bool_()),
+                                              pa.array(masked, texts.type)))
+        return pa.concat_arrays(parts) if parts else texts
 
     cleaned = docs.withColumn("text", clean(F.col("text").cast("string")))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned

@@ -11,7 +11,11 @@ import pyarrow.compute as pc
 
 def text_ranges(texts: pa.Array, max_bytes: int = 2_000_000) -> Iterator[tuple[int, int]]:
     """Ranges of rows that hold about ``max_bytes`` of text at most; a single longer
-    text is a range of its own, whole."""
+    text is a range of its own, whole.
+
+    Memory freed since the last batch goes back to the system first: Arrow would keep
+    it, and several Python workers share an executor with the JVM."""
+    pa.default_memory_pool().release_unused()
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < len(texts):
