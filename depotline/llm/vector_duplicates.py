@@ -2,13 +2,12 @@
 
 Vectors are scaled to length one and filed in the inverted list of their nearest
 coarse centre.  What is left after taking the centre away is cut into subspaces and
-each part replaced by the nearest of 256 codewords.  A query looks into the lists of
-all centres that are nearly as close to it as its own, estimates each distance by
-adding up entries of a table made once per query, and compares the few vectors left
-exactly.
+each part replaced by the nearest of 256 codewords.  A query looks into every list
+that can hold a vector close enough to it, estimates each distance by adding up
+entries of a table made once per query, and compares the few vectors left exactly.
 
 The length of what the codes lose is kept with each vector.  By the triangle
-inequality no vector within the bound is dropped because of its codes.
+inequality no vector within the bound is dropped because of its codes or its list.
 """
 
 from __future__ import annotations
@@ -29,15 +28,12 @@ from depotline.session import checkpoint_dir
 
 @dataclass
 class QuantiserSettings:
-    """The quantiser is trained on ``sample`` vectors at most.  ``reach`` is how much
-    farther than its own centre, in deviations of a random change of the allowed
-    size, a probed centre may lie."""
+    """The quantiser is trained on ``sample`` vectors at most."""
     sample: int = 20_000
     per_centre: int = 25
     most_centres: int = 2048
     parts: int = 8
     codewords: int = 256
-    reach: float = 4.0
     member_block: int = 16_384
     query_block: int = 8192
 
@@ -96,7 +92,33 @@ def train_quantiser(sample: np.ndarray, rows: int, settings: QuantiserSettings)
     return Quantiser(centres, [_cluster(rest[:, part], settings.codewords) for part in parts])
 
 
-def linked_in_block(query_ids, queries, own_centre, ids, vectors, codes, quantiser, least, reach):
+def probed_lists(queries, own_centre, vectors, centre, centres, bound):
+    """For each query the lists that can hold a vector within ``bound`` of it, and the
+    inner products of queries and centres.
+
+    Two centres are divided by the plane halfway between them.  A query and a vector
+    on different sides are at least as far apart as their distances from it add up to,
+    so a list is left out only if that is too far for the list's nearest vector.
+    """
+    centres = centres.astype(np.float32)
+    count = len(centres)
+    nearest = np.full((count, count), np.inf, np.float32)
+    order = np.argsort(centre, kind="stable")
+    for some in np.array_split(order, -(-len(order) // 4096)):
+        cells, starts = np.unique(centre[some], return_index=True)
+        ahead = vectors[some].astype(np.float32) @ centres.T
+        ahead = ahead[np.arange(len(some)), centre[some]][:, None] - ahead
+        nearest[cells] = np.minimum(nearest[cells], np.minimum.reduceat(ahead, starts, axis=0))
+    apart = np.sqrt(((centres ** 2).sum(axis=1)[:, None] + (centres ** 2).sum(axis=1)
+                     - 2 * centres @ centres.T).clip(0))
+    near = queries.astype(np.float32) @ centres.T
+    # Rounding to single precision must not close a list.
+    least = (nearest.T - bound * apart - 1e-3)[own_centre]
+    least += near[np.arange(len(queries)), own_centre][:, None]
+    return near >= least, near
+
+
+def linked_in_block(query_ids, queries, own_centre, ids, vectors, codes, quantiser, least):
     """Pairs of positions (query, vector) with cosine ``least`` or more.
 
     Of two vectors the one with the lower centre asks, within a centre that with the
@@ -106,9 +128,7 @@ def linked_in_block(query_ids, queries, own_centre, ids, vectors, codes, quantis
     lost = np.sqrt(((vectors - decoded) ** 2).sum(axis=1))
     length = (decoded ** 2).sum(axis=1)
     bound = np.sqrt(2 - 2 * least) + 1e-4
-    near = queries.astype(np.float32) @ quantiser.centres.astype(np.float32).T
-    slack = reach * bound * np.sqrt(2 / queries.shape[1])
-    probed = near >= near.max(axis=1, keepdims=True) - slack
+    probed, near = probed_lists(queries, own_centre, vectors, centre, quantiser.centres, bound)
     probed &= own_centre[:, None] <= np.arange(len(quantiser.centres))
     parts = np.array_split(np.arange(queries.shape[1]), len(quantiser.codebooks))
     table = np.hstack([queries[:, part] @ book.T for part, book in zip(parts, quantiser.codebooks)])
@@ -177,7 +197,7 @@ def near_duplicate_vectors(table: DataFrame, least: float = 0.95,
                 query_ids, queries, query_codes = read_block(query_rows.values, "codes")
                 member_ids, members, codes = read_block(member_rows.values, "codes")
                 left, right = linked_in_block(query_ids, unit(queries), query_codes[:, 0], member_ids, unit(members),
-                                              codes, shared.value, least, settings.reach)
+                                              codes, shared.value, least)
                 # A tree over the linked vectors of both blocks stands for all their links.
                 nodes = np.unique(np.concatenate([query_ids, member_ids]))
                 left, right = np.searchsorted(nodes, query_ids[left]), np.searchsorted(nodes, member_ids[right])

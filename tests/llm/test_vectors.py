@@ -57,6 +57,23 @@ def test_linked_vectors_equal_brute_force(spark, table, vectors):
     assert vector_duplicates.near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_links_between_vectors_of_different_centres():
+    """Copies changed exactly towards another centre, whichever side asks."""
+    rng = np.random.default_rng(8)
+    centres = np.eye(64)[:2]
+    rest = vector_duplicates.unit(np.hstack([np.zeros((300, 2)), rng.normal(size=(300, 62))]))
+    mixed = lambda first, second: (first * centres[0] + second * centres[1]
+                                   + np.sqrt(1 - first ** 2 - second ** 2) * rest)
+    vectors = np.vstack([mixed(0.5, 0.1), mixed(0.281, 0.319)])
+    quantiser = vector_duplicates.Quantiser(centres, [rng.normal(size=(16, 8)) / 8 for _ in range(8)])
+    codes, ids = quantiser.encode(vectors), np.arange(len(vectors))
+    assert (codes[:300, 0] == 0).all() and (codes[300:, 0] == 1).all()
+    left, right = vector_duplicates.linked_in_block(ids, vectors, codes[:, 0], ids, vectors, codes, quantiser, 0.95)
+    expected = np.argwhere(np.triu(vectors @ vectors.T >= 0.95, 1))
+    assert len(expected) >= 300
+    assert sorted(zip(left.tolist(), right.tolist())) == sorted(map(tuple, expected.tolist()))
+
+
 @pytest.mark.parametrize("words,pairs", [(7, 20), (50, 900), (100_000, 4000)])
 def test_trie_finds_exactly_its_pairs(words, pairs):
     rng = np.random.default_rng(words)
