@@ -1,14 +1,17 @@
 """Secrets left in texts: passwords, access keys and tokens.
 
-Every long run of letters and digits is a candidate, which also finds checksums, paths
-and long names.  A random forest tells them apart by the length of a candidate, how its
-kinds of characters alternate, how much of it ordinary words cover, whether it looks
-like a path, and the words beside it.  It is trained on labelled findings.
+Candidates are all values given to a name such as "password" or "token", whatever their
+length and characters, and every long run of letters and digits.  That also finds
+settings, checksums, paths and long names.  A random forest tells them apart by the
+length of a candidate, how its kinds of characters alternate, how much of it ordinary
+words cover, whether it looks like a path or code, and the words beside it.  It is
+trained on labelled findings.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -21,7 +24,11 @@ from pyspark.sql import functions as F
 from depotline.llm.pii import candidate_passages
 from depotline.llm.text import text_ranges
 
-#: Candidates are runs of these characters with at least one digit, or access key ids.
+#: A name that announces a secret, up to its value.
+NAMED = r"""(?i)(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|bearer|credentials?|key)["']?[ \t]*(?::=|=>|==?|:)[ \t]*"""
+#: The value is quoted, or ends at a blank, a closing quote or the next part of a query string.
+NAMED_VALUE = re.compile(NAMED + r"""(?:"([^"\n]+)"|'([^'\n]+)'|((?:(?!["'](?:[\s,;:)\]}>]|$)|&\w+=)\S)+))""")
+#: Other candidates are runs of these characters with at least one digit, or access key ids.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.:-])[A-Za-z0-9+/_.:-]{15,}(?![A-Za-z0-9+/_:-])")
 NAMES_SECRET = re.compile(r"(?i)(pass(word|wd)?|pwd|secret|token|bearer|credential|(api|access|aws|private)[ _-]?key)")
 NAMES_OTHER = re.compile(r"(?i)\b(sha\d*|md5|commit|revision|checksum|hash|uuid|id|file|order|card|version)\b")
@@ -35,6 +42,11 @@ DICTIONARY = re.compile(
     view warehouse www your""".split()) + ")")
 
 
+#: Calls, variables and marks that stand for a value to be filled in.
+STANDS_FOR_VALUE = re.compile(r"[A-Za-z_][\w.]*[(\[].*|[$%]?[{<(\[].*|[$%][A-Za-z_]+%?|(.)\1*|[a-z_]+(\.[a-z_]+)+")
+OPENING = {")": "(", "]": "[", "}": "{", ">": "<"}
+
+
 @dataclass
 class Forest:
     """Trees as arrays: split feature (-1 in leaves), threshold, children and share of
@@ -62,18 +74,40 @@ def features(found: str, before: str, after: str) -> list[float]:
             found.count("/") + found.count("."), re.fullmatch("[0-9a-f]+", found) is not None,
             re.fullmatch("A[A-Z]{3}[A-Z0-9]{16}", found) is not None,
             NAMES_SECRET.search(before) is not None, NAMES_OTHER.search(before) is not None,
-            before.rstrip('"\' ').endswith(("=", ":")), after.startswith(('"', "'"))]
+            before.rstrip('"\' ').endswith(("=", ":")), after.startswith(('"', "'")),
+            len(set(kinds)), re.fullmatch("[A-Z]?[a-z]+|[A-Z]+|[0-9.]+", found) is not None,
+            STANDS_FOR_VALUE.fullmatch(found) is not None]
+
+
+def features_at(text: str, first: int, last: int) -> list[float]:
+    """Features of a part of ``text`` with the words beside it."""
+    before = " ".join(text[max(0, first - 30):first].split(" ")[-3:])
+    return features(text[first:last], before, text[last:last + 10])
+
+
+def named_values(text: str) -> list[tuple[int, int]]:
+    """``(start, end)`` of the values given to names that announce a secret, without the
+    punctuation of the sentence around them."""
+    out = []
+    for match in NAMED_VALUE.finditer(text):
+        first, last = match.span(match.lastindex)
+        if match.lastindex == 3:
+            while last > first and (text[last - 1] in ".,;:" or text[last - 1] in OPENING
+                                    and OPENING[text[last - 1]] not in text[first:last]):
+                last -= 1
+        if last > first:
+            out.append((first, last))
+    return out
 
 
 def candidates(text: str, start: int = 0, end: int | None = None) -> list[tuple[int, int, list[float]]]:
-    """``(start, end, features)`` of the candidates in a part of a text."""
+    """``(start, end, features)`` of the long runs in a part of a text."""
     out = []
     for match in CANDIDATE.finditer(text, start, len(text) if end is None else end):
         found = match.group().rstrip(".:")
         if len(found) >= 15 and re.search("[0-9]", found) or re.fullmatch("AKIA[A-Z0-9]{16}", found):
             last = match.start() + len(found)
-            before = " ".join(text[max(0, match.start() - 30):match.start()].split(" ")[-3:])
-            out.append((match.start(), last, features(found, before, text[last:last + 10])))
+            out.append((match.start(), last, features_at(text, match.start(), last)))
     return out
 
 
@@ -82,12 +116,12 @@ def train_forest(findings: Iterable[str], trees: int = 60, depth: int = 6, seed:
     each split."""
     rows, labels = [], []
     for line in findings:
-        plain = re.sub(r"\{\w+\|([^}]*)\}", r"\1", line)
-        for kind, value in re.findall(r"\{(\w+)\|([^}]*)\}", line):
-            at = plain.index(value)
-            before = " ".join(plain[max(0, at - 30):at].split(" ")[-3:])
-            rows.append(features(value, before, plain[at + len(value):][:10]))
-            labels.append(kind == "secret")
+        marked = re.compile(r"\{(\w+)\|([^}]*)\}")
+        plain = marked.sub(r"\2", line)
+        for match in marked.finditer(line):
+            at = len(marked.sub(r"\2", line[:match.start()]))
+            rows.append(features_at(plain, at, at + len(match[2])))
+            labels.append(match[1] == "secret")
     table, truth, rng = np.array(rows, float), np.array(labels, float), np.random.default_rng(seed)
     return Forest([_grow(table[drawn], truth[drawn], depth, rng)
                    for drawn in rng.integers(0, len(table), (trees, len(table)))])
@@ -131,13 +165,22 @@ def scan_texts(texts: pa.Array, forest: Forest) -> list[list[tuple[int, int, flo
     for number in np.flatnonzero(pc.fill_null(pc.match_substring(texts, "AKIA"), False)).tolist():
         parts += [(number, match.start(), match.end())
                   for match in re.finditer(r"\bAKIA[A-Z]{16}\b", texts[number].as_py())]
-    places, rows = [], []
-    for number, start, end in sorted(parts):
+    found, named = {}, {}
+    for number in np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, NAMED), False)).tolist():
+        text = texts[number].as_py()
+        named[number] = named_values(text)
+        found |= {(number, first, last): features_at(text, first, last) for first, last in named[number]}
+    for number, start, end in parts:
         for first, last, row in candidates(texts[number].as_py(), start, end):
-            places.append((number, first, last))
-            rows.append(row)
-    if rows:
-        for (number, first, last), share in zip(places, forest.share(np.array(rows, float)).tolist()):
+            # A run that reaches into a named value is that value, or its name as well.
+            values = named.get(number, [])
+            at = bisect_left(values, last, key=lambda value: value[0])
+            if not at or values[at - 1][1] <= first:
+                found[number, first, last] = row
+    if found:
+        places = sorted(found)
+        shares = forest.share(np.array([found[place] for place in places], float))
+        for (number, first, last), share in zip(places, shares.tolist()):
             out[number].append((first, last, share))
     return out
 
