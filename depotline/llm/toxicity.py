@@ -136,8 +136,10 @@ class _Adam:
         self.value[rows] -= self.rate * mean / (np.sqrt(square) + 1e-8)
 
 
-def train(texts: pa.Array, toxic: np.ndarray, settings: Settings = Settings()) -> ToxicityModel:
-    """Fit the network on four fifths of the rows and the thresholds on the rest."""
+def train(texts: pa.Array, toxic: np.ndarray, settings: Settings = Settings(),
+          weights: tuple[float, float] = (1.0, 1.0)) -> ToxicityModel:
+    """Fit the network on four fifths of the rows of each label and the thresholds on
+    the rest.  ``weights`` tells how many documents a harmless and a toxic row stand for."""
     rng = np.random.default_rng(settings.seed)
     size, filters = settings.dimensions, settings.filters
     embedding = _Adam(rng.normal(0, 0.3, (settings.buckets, size)).astype(np.float32), settings.rate)
@@ -147,18 +149,20 @@ def train(texts: pa.Array, toxic: np.ndarray, settings: Settings = Settings()) -
     output = _Adam(rng.normal(0, 0.3, len(WIDTHS) * filters).astype(np.float32), settings.rate)
     intercept = _Adam(np.zeros(1, np.float32), settings.rate)
     order = rng.permutation(len(texts))
-    fitted, held = order[len(order) // 5:], order[:len(order) // 5]
+    held = np.concatenate([own[:len(own) // 5] for own in (order[toxic[order] == 0], order[toxic[order] != 0])])
+    fitted = order[~np.isin(order, held)]
     batches = [(read_texts(texts.take(pa.array(rows)), settings.buckets), toxic[rows])
                for rows in (fitted[at:at + settings.batch] for at in range(0, len(fitted), settings.batch))]
-    for number in rng.permuted(np.resize(np.arange(len(batches)), min(settings.steps, 20 * len(batches)))):
+    for number in rng.permuted(np.resize(np.arange(len(batches)), min(settings.steps, max(20 * len(batches), 200)))):
         batch, truth = batches[number]
         _learn(batch, truth, embedding, kernels, bias, output, intercept)
     responses = np.hstack([embedding.value @ kernel.value[offset * size:(offset + 1) * size]
                            for width, kernel in zip(WIDTHS, kernels) for offset in range(width)])
-    model = ToxicityModel(responses, bias.value, output.value, float(intercept.value[0]))
-    if len(held):
+    model = ToxicityModel(responses, bias.value, output.value,
+                          float(intercept.value[0] + np.log(weights[1] / weights[0])))
+    if len(np.unique(toxic[held])) == 2:
         _calibrate(model, [(read_texts(texts.take(pa.array(rows)), settings.buckets), toxic[rows])
-                           for rows in (held[at:at + 500] for at in range(0, len(held), 500))])
+                           for rows in (held[at:at + 500] for at in range(0, len(held), 500))], weights)
     return model
 
 
@@ -202,9 +206,9 @@ def _learn(batch: Texts, truth, embedding, kernels, bias, output, intercept) ->
     embedding.update(gradient, rows)
 
 
-def _calibrate(model: ToxicityModel, held: list[tuple[Texts, np.ndarray]]) -> None:
-    """Per language the threshold with the fewest errors on held-back rows; in the
-    middle of the range of equally good ones."""
+def _calibrate(model: ToxicityModel, held: list[tuple[Texts, np.ndarray]], weights: tuple[float, float]) -> None:
+    """Per language the threshold with the fewest errors on the documents that the
+    held-back rows stand for; in the middle of the range of equally good ones."""
     logits = np.concatenate([model.logits(texts) for texts, _ in held])
     language = np.concatenate([texts.language for texts, _ in held])
     toxic = np.concatenate([truth for _, truth in held]).astype(bool)
@@ -216,7 +220,8 @@ def _calibrate(model: ToxicityModel, held: list[tuple[Texts, np.ndarray]]) -> No
         cuts = np.concatenate([[values[0] - 1], (values[1:] + values[:-1]) / 2, [values[-1] + 1]])
         missed = np.searchsorted(np.sort(logits[own][truth]), cuts)
         alarms = (~truth).sum() - np.searchsorted(np.sort(logits[own][~truth]), cuts)
-        best = np.flatnonzero(missed + alarms == (missed + alarms).min())
+        errors = weights[1] * missed + weights[0] * alarms
+        best = np.flatnonzero(errors == errors.min())
         model.thresholds[number] = (cuts[best[0]] + cuts[best[-1]]) / 2
 
 
@@ -224,19 +229,25 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settin
     """Train on ``labels`` (``doc_id``, ``toxic``) joined to the texts of ``docs``.
 
     At most ``settings.max_rows`` labelled documents are used, chosen by a hash of
-    their id.  Without labels of both kinds there is nothing to learn: None.
+    their id: half of them for each label, or more where the other label has fewer.
+    Without labels of both kinds there is nothing to learn: None.
     """
-    rows = (docs.select(F.col("doc_id").alias("id"), "text")
-            .join(labels.where("toxic is not null").select(F.col("doc_id").alias("id"), "toxic")
-                  .orderBy(F.xxhash64("doc_id"), "toxic").limit(settings.max_rows), "id")
+    known = labels.where("toxic is not null").select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("toxic"))
+    sizes = [known.where(kind).count() for kind in ("toxic = 0", "toxic != 0")]
+    if not all(sizes):
+        return None
+    most = [min(size, max(settings.max_rows // 2, settings.max_rows - other)) for size, other in zip(sizes, sizes[::-1])]
+    harmless, bad = [known.where(kind).orderBy(F.xxhash64("id"), "id").limit(limit)
+                     for kind, limit in zip(("toxic = 0", "toxic != 0"), most)]
+    rows = (docs.select(F.col("doc_id").alias("id"), "text").join(harmless.union(bad), "id")
             .orderBy("id", "toxic", "text").select(F.coalesce("text", F.lit("")).alias("text"),
-                                                  F.col("toxic").cast("int").alias("toxic"))
+                                                  "toxic")
             .toArrow())
     toxic = rows.column("toxic").to_numpy()
-    if len(toxic) < 10 or toxic.min() == toxic.max():
+    if not len(toxic) or toxic.min() == toxic.max():
         return None
     texts = rows.column("text").combine_chunks()
-    return train(texts, toxic, settings)
+    return train(texts, toxic, settings, (sizes[0] / most[0], sizes[1] / most[1]))
 
 
 def toxicity_score(text: Column, model: ToxicityModel | None) -> Column:
