@@ -14,13 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotline.llm.vectors import block_pairs, in_blocks, read_block, sampled_vectors, usable_vectors
+from depotline.llm.vectors import block_pairs, by_length, in_blocks, read_block, sampled_vectors, usable_vectors
 from depotline.session import checkpoint_dir
 
 
@@ -105,8 +106,8 @@ def nearest_neighbours(table: DataFrame, is_query: Column, top: int = 20,
                        settings: PermutationSettings = PermutationSettings()) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``top`` largest inner products of each query.
 
-    Queries are the rows where ``is_query`` holds; all other rows are candidates of
-    every query.  Ties go to the smaller id.  With fewer candidates all are returned.
+    Queries are the rows where ``is_query`` holds; all other rows with a vector of the
+    same length are candidates of a query.  Ties go to the smaller id.  With fewer candidates all are returned.
     Unusable vectors (see ``usable_vectors``) take no part, rows that repeat an id are
     one vector, a table without usable vectors gives an empty result, and further
     columns are only read by ``is_query``.
@@ -114,15 +115,25 @@ def nearest_neighbours(table: DataFrame, is_query: Column, top: int = 20,
     spark = table.sparkSession
     checkpoint_dir(spark)
     rows = usable_vectors(table).groupBy("vec_id").agg(F.min("vector").alias("vector")).checkpoint()
-    sample = sampled_vectors(rows, 4 * settings.pivots)
-    schema = "query_id long, vec_id long, score double"
-    if not len(sample):
+    queries = table.where(is_query).select(F.col("vec_id").cast("long"))
+    parts = [_best_of_blocks(own, own.join(queries, "vec_id", "left_semi"), size, top, settings)
+             for own, size in by_length(rows)]
+    if not parts:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (reduce(DataFrame.union, parts).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+            .select("query_id", "rank", "vec_id", "score"))
+
+
+def _best_of_blocks(rows: DataFrame, asked: DataFrame, size: int, top: int,
+                    settings: PermutationSettings) -> DataFrame:
+    """``(query_id, vec_id, score)``: the best of each block for the queries ``asked``
+    among ``size`` rows of one length."""
+    sample = sampled_vectors(rows, 4 * settings.pivots)
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    size, longest = rows.agg(F.count(F.lit(1)), F.sqrt(F.max(square))).first()
-    asked = rows.join(table.where(is_query).select(F.col("vec_id").cast("long")), "vec_id", "left_semi")
+    longest = rows.agg(F.sqrt(F.max(square))).first()[0]
     blocks, groups = -(-size // settings.member_block), -(-asked.count() // settings.query_block)
-    shared = spark.sparkContext.broadcast(choose_pivots(sample, settings.pivots))
+    shared = rows.sparkSession.sparkContext.broadcast(choose_pivots(sample, settings.pivots))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,7 +144,5 @@ def nearest_neighbours(table: DataFrame, is_query: Column, top: int = 20,
                                                  ["query_id", "vec_id", "score"])
 
     pairs = block_pairs(in_blocks(asked, max(groups, 1), "queries"), in_blocks(rows, blocks, "members"), blocks)
-    found = pairs.repartition(max(blocks * groups, 1)).mapInArrow(search, schema)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-            .select("query_id", "rank", "vec_id", "score"))
+    return (pairs.repartition(max(blocks * groups, 1))
+            .mapInArrow(search, "query_id long, vec_id long, score double"))

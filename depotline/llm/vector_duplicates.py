@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotline.llm.simhash import least_connected
-from depotline.llm.vectors import block_pairs, in_blocks, read_block, sampled_vectors, usable_vectors
+from depotline.llm.vectors import block_pairs, by_length, in_blocks, read_block, sampled_vectors, usable_vectors
 from depotline.operators.graph import linked_components
 from depotline.session import checkpoint_dir
 
@@ -164,19 +165,31 @@ def near_duplicate_vectors(table: DataFrame, least: float = 0.95,
 
     Vectors with a cosine of ``least`` or more are linked: ``n_links`` counts a
     vector's links, ``component_id`` is the smallest id reachable over them and
-    ``kept`` marks the vector with that id.  Unusable vectors (see
-    ``usable_vectors``) have no links.  Rows that repeat an id are one vector.  An
-    empty table gives an empty result, and columns other than ``vec_id`` and
-    ``embedding`` are not read.
+    ``kept`` marks the vector with that id.  Vectors are compared with all others of
+    their length; unusable ones (see ``usable_vectors``) have no links.  Rows that
+    repeat an id are one vector.  An empty table gives an empty result, and columns
+    other than ``vec_id`` and ``embedding`` are not read.
     """
-    spark = table.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(table.sparkSession)
     rows = usable_vectors(table).groupBy("vec_id").agg(F.min("vector").alias("vector")).checkpoint()
-    size = rows.count()
+    parts = [_links(own, size, least, settings) for own, size in by_length(rows)]
     ids = table.select(F.col("vec_id").cast("long").alias("vec_id"))
-    if not size:
+    if not parts:
         return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                           F.lit(True).alias("kept"))
+    found = reduce(DataFrame.union, parts)
+    counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
+    components = linked_components(found.where("vec_id != root"), "vec_id", "root").withColumnRenamed("node", "vec_id")
+    return (ids.join(counts, "vec_id", "left").join(components, "vec_id", "left")
+            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+                    F.coalesce("component", "vec_id").alias("component_id"))
+            .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))))
+
+
+def _links(rows: DataFrame, size: int, least: float, settings: QuantiserSettings) -> DataFrame:
+    """``(vec_id, links, root)`` of the linked vectors among ``size`` rows of one length,
+    once for each pair of blocks: links found there and the smallest id they lead to."""
+    spark = rows.sparkSession
     quantiser = train_quantiser(unit(sampled_vectors(rows, settings.sample)), size, settings)
     shared = spark.sparkContext.broadcast(quantiser)
     blocks, groups = -(-size // settings.member_block), -(-size // settings.query_block)
@@ -210,11 +223,5 @@ def near_duplicate_vectors(table: DataFrame, least: float = 0.95,
     coded = rows.mapInArrow(encode, "vec_id long, vector array<double>, codes array<short>").checkpoint()
     pairs = block_pairs(in_blocks(coded, groups, "queries", ("codes",)),
                         in_blocks(coded, blocks, "members", ("codes",)), blocks)
-    found = (pairs.repartition(blocks * groups)
-             .mapInArrow(link, "vec_id long, links long, root long").checkpoint())
-    counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
-    components = linked_components(found.where("vec_id != root"), "vec_id", "root").withColumnRenamed("node", "vec_id")
-    return (ids.join(counts, "vec_id", "left").join(components, "vec_id", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component", "vec_id").alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))))
+    return (pairs.repartition(blocks * groups)
+            .mapInArrow(link, "vec_id long, links long, root long").checkpoint())

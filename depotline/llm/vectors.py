@@ -15,14 +15,19 @@ from pyspark.sql import functions as F
 
 def usable_vectors(table: DataFrame) -> DataFrame:
     """``(vec_id, vector)`` of the rows that can be compared: null and zero vectors and
-    those with null or non-finite components are left out, as are null ids and
-    vectors whose length differs from that of most others."""
+    those with null or non-finite components are left out, as are null ids."""
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
-    rows = (table.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    return (table.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
             .where("vec_id is not null and vector is not null")
             .where(~F.exists("vector", bad)).where(F.exists("vector", lambda x: x != 0)))
-    usual = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return rows.where(F.size("vector") == (usual["length"] if usual else 0))
+
+
+def by_length(rows: DataFrame) -> list[tuple[DataFrame, int]]:
+    """The vectors of each length and their count.  Only vectors of equal length can be
+    compared, so a vector without another one of its length is left out."""
+    counts = rows.groupBy(F.size("vector").alias("length")).agg(F.count(F.lit(1)).alias("size"))
+    return [(rows.where(F.size("vector") == length), size)
+            for length, size in counts.where("size > 1").orderBy("length").collect()]
 
 
 def sampled_vectors(rows: DataFrame, most: int) -> np.ndarray:

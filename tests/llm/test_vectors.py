@@ -74,6 +74,19 @@ def test_links_between_vectors_of_different_centres():
     assert sorted(zip(left.tolist(), right.tolist())) == sorted(map(tuple, expected.tolist()))
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rng = np.random.default_rng(12)
+    rows = [(number, rng.normal(size=8 if number < 40 else 5).tolist(), 0) for number in range(60)]
+    rows += [(60, rows[50][1], 0), (61, [1.0, 2.0], 0)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    links = vector_duplicates.near_duplicate_vectors(table, 0.9999).toPandas().set_index("vec_id")
+    assert links.loc[[50, 60], "n_links"].tolist() == [1, 1] and links["n_links"].sum() == 2
+    assert links.loc[60, "component_id"] == 50 and len(links) == 62
+    found = neighbours.nearest_neighbours(table, F.col("vec_id").isin(3, 60, 61), top=50).toPandas()
+    own = {query: set(part["vec_id"]) for query, part in found.groupby("query_id")}
+    assert own == {3: set(range(40)) - {3}, 60: set(range(40, 60))}
+
+
 @pytest.mark.parametrize("words,pairs", [(7, 20), (50, 900), (100_000, 4000)])
 def test_trie_finds_exactly_its_pairs(words, pairs):
     rng = np.random.default_rng(words)
