@@ -36,6 +36,8 @@ PATTERNS = {
     "card": re.compile(r"[0-9](?:[ -]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
+# What an entry that only the tagger marks has to look like; phone numbers also without "+".
+MARKED = PATTERNS | {"phone": re.compile(r"\+?[0-9(][ ().0-9-]+[0-9]")}
 OUTSIDE = 0
 #: Tags: outside, then the first word of each kind, then further words of each kind.
 TAGS = 1 + 2 * len(KINDS)
@@ -249,8 +251,9 @@ def _tagged_spans(passage: str, tags: np.ndarray) -> list[tuple[int, int, int]]:
 
 
 def _plausible(kind: int, found: str) -> bool:
-    """Marked entries pass the same checks of their digits as pattern matches."""
-    return is_valid(KINDS[kind], found) if KINDS[kind] != "email" else "@" in found
+    """Marked entries have the form of their kind and pass the same checks of their
+    digits as pattern matches."""
+    return is_complete(MARKED[KINDS[kind]].fullmatch(found)) and is_valid(KINDS[kind], found)
 
 
 def find_spans(texts: pa.Array, tagger: Tagger) -> list[list[tuple[int, int, int, bool]]]:
@@ -258,7 +261,7 @@ def find_spans(texts: pa.Array, tagger: Tagger) -> list[list[tuple[int, int, int
     out: list[list[tuple[int, int, int, bool]]] = [[] for _ in range(len(texts))]
     numbers, places, passages = candidate_passages(texts)
     distinct = list(dict.fromkeys(passages))
-    tags = tagger.tags([passage.split(" ") if "  " not in passage else passage.split() for passage in distinct])
+    tags = tagger.tags([[word for word in passage.split(" ") if word] for passage in distinct])
     found: dict[str, list[tuple[int, int, int, bool]]] = {}
     for passage, own in zip(distinct, tags):
         base = pattern_spans(passage)
