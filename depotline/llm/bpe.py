@@ -137,7 +137,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=1_000_000):
             ids, decoded = encoder.encode(batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids, decoded], ["doc_id", "ids", "decoded"])
 

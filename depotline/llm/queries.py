@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotline.llm import (bpe, language_model, mixing, neighbours, pii, secret_scan, sharding, simhash,
-                           toxicity, vector_duplicates)
+from depotline.llm import (bpe, language_model, lexical_search, mixing, neighbours, pii, secret_scan, sharding,
+                           simhash, toxicity, vector_duplicates)
 from depotline.llm.secret_examples import FINDINGS
 from depotline.sources.tables import read_table
 
@@ -108,3 +108,9 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     sharding.even_tree(16), sharding.even_tree(17))
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
                          "grown_shard")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that best match the words of each benchmark item."""
+    return lexical_search.search_documents(read_table(spark, tables_dir, "documents"),
+                                           read_table(spark, tables_dir, "benchmark"))

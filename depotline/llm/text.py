@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,13 +10,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def text_ranges(texts: pa.Array, max_bytes: int = 2_000_000) -> Iterator[tuple[int, int]]:
-    """Ranges of rows that hold about ``max_bytes`` of text at most; a single longer
-    text is a range of its own, whole.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
 
-    Memory freed since the last batch goes back to the system first: Arrow would keep
-    it, and several Python workers share an executor with the JVM."""
+
+def return_memory() -> None:
+    """Give freed memory back to the system.  Arrow and the C library would keep it, also
+    while a worker is idle, and several Python workers share an executor with the JVM."""
     pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
+def text_ranges(texts: pa.Array, max_bytes: int = 2_000_000) -> Iterator[tuple[int, int]]:
+    """Ranges of rows that hold about ``max_bytes`` of text at most; a single longer
+    text is a range of its own, whole.  Freed memory is returned before and after."""
+    return_memory()
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < len(texts):
@@ -23,6 +32,7 @@ def text_ranges(texts: pa.Array, max_bytes: int = 2_000_000) -> Iterator[tuple[i
         end = max(start + 1, int(np.searchsorted(ends, used + max_bytes, side="right")))
         yield start, end
         start = end
+    return_memory()
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
