@@ -7,12 +7,16 @@ digests of the operator's output, which are small to keep and easy to compare.
 from __future__ import annotations
 
 import os
+import zlib
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotline.llm import (bpe, language_model, lexical_search, mixing, neighbours, pii, secret_scan, sharding,
-                           simhash, toxicity, vector_duplicates)
+from depotline.llm import (bpe, language_model, lexical_search, mixing, neighbours, packing, pii, secret_scan,
+                           sharding, simhash, toxicity, vector_duplicates)
 from depotline.llm.secret_examples import FINDINGS
 from depotline.sources.tables import read_table
 
@@ -114,3 +118,18 @@ def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 documents that best match the words of each benchmark item."""
     return lexical_search.search_documents(read_table(spark, tables_dir, "documents"),
                                            read_table(spark, tables_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the pieces of each document stand in training sequences."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    pieces = packing.pack_documents(read_table(spark, tables_dir, "documents"), vocabulary)
+
+    @F.arrow_udf("long")
+    def checksum(ids: pa.Array) -> pa.Array:
+        values = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4")
+        ends = np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False)).tolist()
+        return pa.array([zlib.crc32(values[start:end]) for start, end in zip([0, *ends], ends)], pa.int64())
+
+    return pieces.select("doc_id", "start", F.size("ids").cast("long").alias("length"), checksum("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset", "sequence_length", "step_id")
