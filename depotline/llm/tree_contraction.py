@@ -14,13 +14,28 @@ aggregates, so a node with very many children puts no load on a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotline.session import checkpoint_dir
+from depotline.session import fresh_work_dir
+
+
+class _Tables:
+    """Intermediate tables, written to shared storage and read again.  Unlike checkpoints
+    they forget the estimated sizes of their inputs, which joins would square each round."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folder, self.count = spark, fresh_work_dir(spark, "trees"), 0
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        self.count += 1
+        rows.write.parquet(f"{self.folder}/{self.count}")
+        return self.spark.read.parquet(f"{self.folder}/{self.count}")
 
 
-def _chain_ends(chain: DataFrame, values: list[str]) -> DataFrame:
+def _chain_ends(tables: _Tables, chain: DataFrame, values: list[str]) -> DataFrame:
     """``(node, parent, to, values)``: for each node of a chain the first node below it
     that is in no chain, and the sum of values from the node to there.
 
@@ -30,10 +45,10 @@ def _chain_ends(chain: DataFrame, values: list[str]) -> DataFrame:
     while True:
         ahead = chain.select(F.col("node").alias("to"), F.col("to").alias("next"),
                              *[F.col(value).alias(f"next_{value}") for value in values])
-        chain = (chain.join(ahead, "to", "left")
-                 .select("node", "parent", F.coalesce("next", "to").alias("to"), F.col("next").isNotNull().alias("moved"),
-                         *[(F.col(value) + F.coalesce(f"next_{value}", F.lit(0))).alias(value) for value in values])
-                 .checkpoint())
+        chain = tables.save(
+            chain.join(ahead, "to", "left")
+            .select("node", "parent", F.coalesce("next", "to").alias("to"), F.col("next").isNotNull().alias("moved"),
+                    *[(F.col(value) + F.coalesce(f"next_{value}", F.lit(0))).alias(value) for value in values]))
         if chain.where("moved").isEmpty():
             return chain.drop("moved")
 
@@ -45,17 +60,17 @@ def subtree_totals(nodes: DataFrame, values: list[str]) -> DataFrame:
     numbers in ``values``.  Parents must exist and lead to a root.  An empty table gives
     an empty result.
     """
-    checkpoint_dir(nodes.sparkSession)
-    live = nodes.select("node", "parent", *values).checkpoint()
+    tables = _Tables(nodes.sparkSession)
+    live = nodes = tables.save(nodes.select("node", "parent", *values))
     done, chains = [], []
     while not live.isEmpty():
         # Compress: the only child of a node is the least of its children.
         single = (live.where("parent is not null").groupBy(F.col("parent").alias("node"))
                   .agg(F.count(F.lit(1)).alias("children"), F.min("node").alias("to")))
-        chain = live.join(single.where("children = 1").select("node", "to"), "node").checkpoint()
+        chain = tables.save(live.join(single.where("children = 1").select("node", "to"), "node"))
         if not chain.isEmpty():
             inner = chain.select(F.col("to").alias("node"))
-            chain = _chain_ends(chain, values)
+            chain = _chain_ends(tables, chain, values)
             chains.append(chain.select("node", "to", *values))
             tops = (chain.join(inner, "node", "left_anti")
                     .select(F.col("to").alias("node"), F.col("parent").alias("above"), F.lit(True).alias("moved"),
@@ -68,19 +83,17 @@ def subtree_totals(nodes: DataFrame, values: list[str]) -> DataFrame:
         # Rake: a node without children is final.  Its parent gets it, and every parent gets
         # what the chains above its children add.
         inner = live.where("parent is not null").select(F.col("parent").alias("node"), F.lit(True).alias("inner")).distinct()
-        live = live.join(inner, "node", "left").checkpoint()
+        live = tables.save(live.join(inner, "node", "left"))
         done.append(live.where("inner is null").select("node", *values))
         gained = (live.where("parent is not null").groupBy(F.col("parent").alias("node"))
                   .agg(*[F.sum(F.when(F.col("inner"), 0).otherwise(F.col(value)) + F.col(f"with_{value}"))
                          .alias(f"with_{value}") for value in values]))
-        live = (live.where("inner").select("node", "parent", *values).join(gained, "node")
-                .select("node", "parent", *[(F.col(value) + F.col(f"with_{value}")).alias(value) for value in values])
-                .checkpoint())
-    totals = nodes.select("node", *values).limit(0)
-    for part in done:
-        totals = totals.union(part)
+        live = tables.save(
+            live.where("inner").select("node", "parent", *values).join(gained, "node")
+            .select("node", "parent", *[(F.col(value) + F.col(f"with_{value}")).alias(value) for value in values]))
+    totals = reduce(DataFrame.union, done, nodes.select("node", *values).limit(0))
     for chain in reversed(chains):
         ends = totals.select(F.col("node").alias("to"), *[F.col(value).alias(f"end_{value}") for value in values])
-        totals = totals.union(chain.join(ends, "to").select(
-            "node", *[(F.col(value) + F.col(f"end_{value}")).alias(value) for value in values])).checkpoint()
+        totals = totals.union(tables.save(chain.join(ends, "to").select(
+            "node", *[(F.col(value) + F.col(f"end_{value}")).alias(value) for value in values])))
     return totals
