@@ -8,6 +8,9 @@ it kept.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,22 +19,37 @@ from depotline.session import fresh_work_dir
 from depotline.sources.tables import read_table
 
 
+def in_short_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have texts sent to Python workers 2 MB at a time: buffers for long batches would
+    stay with each executor from one stage to the next."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
+        return stage(spark, docs, tables_dir)
+    return run_stage
+
+
+@in_short_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     return toxicity.without_toxic(docs, queries.toxicity_model(spark, tables_dir, docs))
 
 
+@in_short_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     return simhash.without_near_duplicates(docs, shingle=3, radius=2)
 
 
+@in_short_batches
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     return pii.redact(docs, pii.train_tagger())
 
 
+@in_short_batches
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     return mixing.mixed_documents(docs)
 
 
+@in_short_batches
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     encoded = bpe.encode_documents(docs, queries.tokenizer_file())
     return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", "decoded")
