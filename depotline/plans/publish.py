@@ -3,12 +3,13 @@
 A serving store is a folder holding immutable table versions and a series of
 commits::
 
-    <root>/tables/<dataset>/version=<v>/   Parquet snapshot of one serving table
-    <root>/commits/commit=<n>/             one row per dataset: mark, updated_at,
-                                           table folder, rows published
+    <root>/tables/<dataset>/version=<v>/part=<p>/   Parquet files of a part of one table
+    <root>/commits/commit=<n>/                      one row per dataset: mark, updated_at,
+                                                    version of each part, rows published
 
-A publish writes every changed table to a new folder first, then one new commit
-under a hidden name, and renames it.  Readers take the newest commit, so the four
+A row belongs to a part by a hash of its key.  A publish writes the parts that its
+increment touches to a new version first, then one new commit under a hidden name, and
+renames it.  All other parts keep their files.  Readers take the newest commit, so the four
 tables and their marks become visible together; a failure before the rename leaves
 the previous commit in force.  One writer at a time is assumed.
 
@@ -25,9 +26,10 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 from depotline.functions.calendar import utc_date, utc_midnight_after
 from depotline.operators.current import INGEST_TS, at_or_before, current_rows, since_mark
@@ -40,7 +42,7 @@ STATE_SCHEMA = StructType([
     StructField("dataset_name", StringType(), False),
     StructField("last_ingest_timestamp", TimestampType(), True),
     StructField("updated_at", TimestampType(), True),
-    StructField("table_path", StringType(), True),
+    StructField("part_versions", ArrayType(StringType()), True),
     StructField("rows_published", LongType(), True),
 ])
 
@@ -69,10 +71,15 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 @dataclass
 class ServingStore:
-    """Serving tables and marks kept as versioned folders below ``root``."""
+    """Serving tables and marks kept as versioned folders below ``root``.
+
+    New tables are split into ``parts``.  One task writes a part, so choose as many as
+    keep a part of the largest table well below a task's memory.
+    """
 
     spark: SparkSession
     root: str
+    parts: int = 16
 
     def _commit_folder(self, version: str = "") -> str:
         return f"{self.root}/commits" + (f"/commit={version}" if version else "")
@@ -98,11 +105,11 @@ class ServingStore:
 
     def table_as_of(self, dataset: str, commit: int) -> DataFrame:
         """A serving table as it was after ``commit``; later commits do not change it."""
-        path = (self.history().where((F.col("dataset_name") == dataset) & (F.col("commit") == commit))
-                .select("table_path").first())
-        if path is None:
+        found = (self.history().where((F.col("dataset_name") == dataset) & (F.col("commit") == commit))
+                 .select("part_versions").first())
+        if found is None:
             raise KeyError(f"commit {commit} has no serving table for {dataset}")
-        return self.spark.read.schema(DATASETS[dataset].schema).parquet(path[0])
+        return self.read_parts(dataset, dict(enumerate(found[0])))
 
     def ensure(self) -> None:
         """Create the store with empty typed tables and no marks if absent."""
@@ -110,20 +117,42 @@ class ServingStore:
             return
         rows = []
         for name in PUBLISH_ORDER:
-            path = self._new_table_path(name)
-            self.spark.createDataFrame([], DATASETS[name].schema).write.parquet(path)
-            rows.append((name, None, None, path, 0))
+            # An empty file, so that the columns can be read from the folder.
+            version = self._new_version()
+            self.spark.createDataFrame([], DATASETS[name].schema).write.parquet(
+                f"{self._table_folder(name)}/version={version}/part=0")
+            rows.append((name, None, None, [version] * self.parts, 0))
         self._commit(rows)
 
     def table(self, dataset: str) -> DataFrame:
-        path = self.state().where(F.col("dataset_name") == dataset).select("table_path").first()
-        if path is None:
+        found = self.state().where(F.col("dataset_name") == dataset).select("part_versions").first()
+        if found is None:
             raise KeyError(f"no serving table for {dataset}")
-        return self.spark.read.schema(DATASETS[dataset].schema).parquet(path[0])
+        return self.read_parts(dataset, dict(enumerate(found[0])))
+
+    def _table_folder(self, dataset: str) -> str:
+        return f"{self.root}/tables/{dataset}"
 
-    def _new_table_path(self, dataset: str) -> str:
+    def _new_version(self) -> str:
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
-        return f"{self.root}/tables/{dataset}/version=v{stamp}-{uuid.uuid4().hex[:8]}"
+        return f"v{stamp}-{uuid.uuid4().hex[:8]}"
+
+    def read_parts(self, dataset: str, versions: dict[int, str]) -> DataFrame:
+        """Some parts of a table, each in the version given for it.  Only folders of these
+        versions are listed, and only files of these parts are read."""
+        folder, schema = self._table_folder(dataset), DATASETS[dataset].schema
+        own = StructType([*schema.fields, StructField("version", StringType()), StructField("part", IntegerType())])
+        chosen = F.array(*[F.lit(f"{part}/{version}") for part, version in versions.items()])
+        return (self.spark.read.schema(own).option("basePath", folder)
+                .parquet(*[f"{folder}/version={version}" for version in sorted(set(versions.values()))])
+                .where(F.array_contains(chosen, F.concat_ws("/", "part", "version"))).select(*schema.names))
+
+    def write_parts(self, dataset: str, rows: DataFrame, parts: int | None = None) -> str:
+        """Write ``rows`` as a new version of the parts they belong to."""
+        version = self._new_version()
+        (rows.withColumn("part", part_of(DATASETS[dataset], parts or self.parts)).repartition("part")
+         .write.partitionBy("part").parquet(f"{self._table_folder(dataset)}/version={version}"))
+        return version
 
     def _commit(self, rows: list[tuple]) -> str:
         # Folders that a stopped commit left half-written keep their numbers.
@@ -137,6 +166,11 @@ class ServingStore:
         return version
 
 
+def part_of(dataset: Dataset, parts: int) -> Column:
+    """The part of its serving table that a row belongs to."""
+    return F.pmod(F.xxhash64(F.col(dataset.key)), F.lit(parts)).cast("int")
+
+
 def bootstrap_store(spark: SparkSession, store: ServingStore, tables_dir: str) -> None:
     """Seed a new store from Bronze and the stored marks: each serving table
     holds the current rows among Bronze rows stamped at or before its mark."""
@@ -148,12 +182,11 @@ def bootstrap_store(spark: SparkSession, store: ServingStore, tables_dir: str) -
         mark_row = marks.where(F.col("dataset_name") == name).first()
         mark = mark_row["last_ingest_timestamp"] if mark_row else None
         updated = mark_row["updated_at"] if mark_row else None
-        path = store._new_table_path(name)
         bronze = read_bronze(spark, tables_dir, name)
         seeded = (current_rows(at_or_before(bronze, F.lit(mark).cast("timestamp")), dataset.key)
                   if mark is not None else bronze.limit(0))
-        conform(seeded, dataset).write.parquet(path)
-        rows.append((name, mark, updated, path, 0))
+        version = store.write_parts(name, conform(seeded, dataset))
+        rows.append((name, mark, updated, [version] * store.parts, 0))
     store._commit(rows)
 
 
@@ -172,7 +205,8 @@ def publish(spark: SparkSession, store: ServingStore, bronze_tables: dict[str, D
     the serving columns and merged into the serving table (matched keys
     overwritten, new keys inserted, nothing deleted).  An empty increment leaves
     the table and mark alone.  Any failed check raises ``PublishError`` before
-    the new state is written.  Returns the committed state.
+    the new state is written.  Parts of a table without any key of the increment keep
+    their files.  Returns the committed state.
     """
     clock = clock or datetime.now(timezone.utc)
     checkpoint_dir(spark)
@@ -186,7 +220,8 @@ def publish(spark: SparkSession, store: ServingStore, bronze_tables: dict[str, D
 
 
 def _write_merged(store: ServingStore, dataset: Dataset, old: Row, bronze: DataFrame, clock: datetime) -> tuple:
-    """Write one serving table with its increment; returns its row of the next commit."""
+    """Write the parts of a serving table that its increment touches; returns the table's
+    row of the next commit."""
     inc = _increment(bronze, dataset, old["last_ingest_timestamp"])
     inc = inc.withColumn("_problem", conform_problems(inc, dataset)).checkpoint()
     stats = inc.agg(F.count(F.lit(1)).alias("n"), F.max(INGEST_TS).alias("mark"),
@@ -194,11 +229,14 @@ def _write_merged(store: ServingStore, dataset: Dataset, old: Row, bronze: DataF
     if stats["problem"] is not None:
         raise PublishError(f"{dataset.name}: {stats['problem']}")
     if stats["n"] == 0:
-        return dataset.name, old["last_ingest_timestamp"], old["updated_at"], old["table_path"], 0
-    target = store.spark.read.schema(dataset.schema).parquet(old["table_path"])
-    path = store._new_table_path(dataset.name)
-    merge_upsert(target, conform(inc.drop("_problem"), dataset), dataset.key).write.parquet(path)
-    return dataset.name, stats["mark"], clock, path, stats["n"]
+        return dataset.name, old["last_ingest_timestamp"], old["updated_at"], old["part_versions"], 0
+    source, versions = conform(inc.drop("_problem"), dataset), list(old["part_versions"])
+    touched = [row[0] for row in source.select(part_of(dataset, len(versions))).distinct().collect()]
+    target = store.read_parts(dataset.name, {part: versions[part] for part in touched})
+    version = store.write_parts(dataset.name, merge_upsert(target, source, dataset.key), len(versions))
+    for part in touched:
+        versions[part] = version
+    return dataset.name, stats["mark"], clock, versions, stats["n"]
 
 
 def bronze_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -232,8 +270,8 @@ def create_named_tables(store: ServingStore, database: str) -> list[str]:
         spark.sql(f"""
             CREATE VIEW IF NOT EXISTS `{database}`.`{name}` AS
             SELECT {columns} FROM parquet.`{store.root}/tables/{name}`
-            WHERE version = (SELECT max(substring_index(table_path, 'version=', -1)) FROM ({newest})
-                             WHERE dataset_name = '{name}')""")
+            WHERE (version, part) IN (SELECT version, part FROM (
+                SELECT posexplode(part_versions) AS (part, version) FROM ({newest}) WHERE dataset_name = '{name}'))""")
     spark.sql(f"""
         CREATE VIEW IF NOT EXISTS `{database}`.`{MARKS_TABLE}` AS
         SELECT dataset_name, last_ingest_timestamp, updated_at FROM ({newest})
@@ -270,16 +308,17 @@ def serving_store_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     for row in months.where("month is not null").distinct().orderBy("month").collect():
         end = utc_midnight_after(F.last_day(F.lit(row["month"])))
         publish(spark, store, {name: table.where(F.col(INGEST_TS) < end) for name, table in tables.items()})
-    # Every folder of a table is counted once, however many commits refer to it.
+    # Every part is counted once, however many commits refer to it.
     counted = reduce(DataFrame.union, [
-        spark.read.parquet(f"{store.root}/tables/{name}").groupBy("version").agg(F.count(F.lit(1)).alias("table_rows"))
+        spark.read.parquet(f"{store.root}/tables/{name}").groupBy("version", "part").agg(F.count(F.lit(1)).alias("part_rows"))
         for name in PUBLISH_ORDER])
+    commit = ["commit", "dataset_name", "last_ingest_timestamp", "rows_published"]
     return (store.history().where(F.col("commit") >= first)
-            .withColumn("version", F.substring_index("table_path", "version=", -1))
-            .join(counted, "version", "left")
+            .select(*commit, F.posexplode("part_versions").alias("part", "version"))
+            .join(counted, ["version", "part"], "left")
+            .groupBy(*commit).agg(F.coalesce(F.sum("part_rows"), F.lit(0)).alias("table_rows"))
             .select((F.col("commit") - first + 1).cast("int").alias("commit_no"), "dataset_name",
-                    "last_ingest_timestamp", "rows_published",
-                    F.coalesce("table_rows", F.lit(0)).cast("long").alias("table_rows")))
+                    "last_ingest_timestamp", "rows_published", "table_rows"))
 
 
 def increment_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from depotline.plans.publish import ServingStore, create_named_tables
+from depotline.plans.publish import ServingStore, bronze_tables, create_named_tables, publish
 from depotline.schema import PRODUCTS
 
 
@@ -26,14 +26,36 @@ def test_names_follow_every_commit_and_old_ones_stay_readable(spark, tmp_path):
     names = create_named_tables(store, "depot_names")
     assert create_named_tables(store, "depot_names") == names
     assert all(spark.table(name).count() == 0 for name in names)
-    path = store._new_table_path("products")
-    spark.createDataFrame([(7, "lamp")], "product_id long, product_name string").select(
+    version = store.write_parts("products", spark.createDataFrame([(7, "lamp")], "product_id long, product_name string").select(
         *[F.col(c.name).cast(c.data_type) if c.name in ("product_id", "product_name")
-          else F.lit(None).cast(c.data_type).alias(c.name) for c in PRODUCTS.columns]).write.parquet(path)
+          else F.lit(None).cast(c.data_type).alias(c.name) for c in PRODUCTS.columns]))
     assert spark.table("depot_names.products").count() == 0
     stamp = datetime(2024, 5, 1)
-    store._commit([("products", stamp, stamp, path, 1) if row.dataset_name == "products" else tuple(row)
+    store._commit([("products", stamp, stamp, [version] * store.parts, 1) if row.dataset_name == "products" else tuple(row)
                    for row in store.state().collect()])
     assert [row.product_name for row in spark.table("depot_names.products").collect()] == ["lamp"]
     assert [row.dataset_name for row in spark.table("depot_names.ingestion_watermark").collect()] == ["products"]
     assert store.table_as_of("products", 1).count() == 0 and store.table_as_of("products", 2).count() == 1
+
+
+def test_a_small_increment_leaves_the_files_of_other_parts(spark, sf001, tmp_path):
+    store = ServingStore(spark, str(tmp_path))
+    store.ensure()
+    bronze = bronze_tables(spark, sf001)
+    before = {row.dataset_name: row for row in publish(spark, store, bronze).collect()}
+    orders = {row.order_id: row for row in store.table("orders").collect()}
+    files = {path: path.stat().st_mtime_ns for path in tmp_path.glob("tables/*/*/*/*.parquet")}
+    later = (F.col("_ingest_timestamp") + F.expr("interval 400 days")).alias("_ingest_timestamp")
+    one = bronze["orders"].where(F.col("order_id") == min(orders)).limit(1)
+    one = one.select(*[later if name == "_ingest_timestamp" else F.lit("Lost").alias(name) if name == "status" else name
+                       for name in one.columns])
+    after = {row.dataset_name: row for row in publish(spark, store, bronze | {"orders": one}).collect()}
+    changed = [old != new for old, new in zip(before["orders"].part_versions, after["orders"].part_versions)]
+    assert sum(changed) == 1
+    assert all(after[name].part_versions == before[name].part_versions for name in before if name != "orders")
+    assert files == {path: path.stat().st_mtime_ns for path in files}
+    new_parts = {path.parent for path in tmp_path.glob("tables/*/*/*/*.parquet")} - {path.parent for path in files}
+    assert [path.name for path in new_parts] == [f"part={changed.index(True)}"]
+    found = {row.order_id: row for row in store.table("orders").collect()}
+    assert found.keys() == orders.keys() and found[min(orders)].status == "Lost"
+    assert all(found[key] == orders[key] for key in orders if key != min(orders))
