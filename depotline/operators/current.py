@@ -14,6 +14,7 @@ costs no more shuffle than any other key.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +49,29 @@ def current_rows(df: DataFrame, keys: str | Sequence[str],
                       *extra.keys())
 
 
+def current_values(df: DataFrame, keys: str | Sequence[str], columns: Sequence[str],
+                   ts: str = INGEST_TS, source: str = SOURCE_FILE) -> DataFrame:
+    """``keys`` and ``columns`` of the current row per key, without shuffling the rest.
+
+    The other columns only matter where different rows share a key's latest stamp and
+    file.  A hash stands for them first: the greatest and the least hash of those rows
+    are equal unless they differ.  Whole rows are compared for the remaining keys only.
+    """
+    keys = _as_list(keys)
+    rest = [c for c in df.columns if c not in (*keys, ts, source)]
+    # Nulls leave a hash as it was, so their places are hashed as well.
+    places = F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in rest])
+    digest = F.xxhash64(places, *rest)
+    found = df.groupBy(*keys).agg(
+        F.max(F.struct(ts, source, digest.alias("digest"), *columns)).alias("_greatest"),
+        F.max(F.struct(ts, source, F.bitwise_not(digest).alias("digest"))).alias("_least"))
+    same = F.col("_greatest.digest") == F.bitwise_not("_least.digest")
+    tied = found.where(~same).select(*[F.col(key).alias(f"_tied_{key}") for key in keys])
+    match = reduce(Column.__and__, [F.col(key).eqNullSafe(F.col(f"_tied_{key}")) for key in keys])
+    return (found.where(same).select(*keys, *[F.col(f"_greatest.{c}").alias(c) for c in columns])
+            .union(current_rows(df.join(tied, match, "left_semi"), keys, ts, source).select(*keys, *columns)))
+
+
 def versions_per_stamp(df: DataFrame, keys: str | Sequence[str],
                        ts: str = INGEST_TS, source: str = SOURCE_FILE) -> DataFrame:
     """One row per (key, timestamp): the row that wins the tie at that stamp."""

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotline.functions.money import format_money, parse_money
+from depotline.operators.current import current_values
 from depotline.plans.serving import current
+from depotline.sources.tables import read_bronze
 
 ENTITY_ORDER = ("customers", "products", "warehouses", "orders")
 _OUT = "section string, label string, n bigint, share_pct int, amount decimal(38,6)"
@@ -76,7 +78,7 @@ def entity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def total_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and revenue over all serving orders (cancelled included), with the
     amount rendered as money text; 0 when there are no orders."""
-    orders = current(spark, tables_dir, "orders")
+    orders = current_values(read_bronze(spark, tables_dir, "orders"), "order_id", ["total_amount"])
     total = F.coalesce(F.sum(parse_money(F.col("total_amount"))), F.lit(0)).cast("decimal(38,6)")
     return (orders.agg(F.count(F.lit(1)).alias("orders"), total.alias("revenue"))
             .withColumn("revenue_text", format_money(F.col("revenue"))))
@@ -84,7 +86,7 @@ def total_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orders_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders per status as stored, listed in order of each status's lowest order id."""
-    orders = current(spark, tables_dir, "orders")
+    orders = current_values(read_bronze(spark, tables_dir, "orders"), "order_id", ["status"])
     return (orders.groupBy("status").agg(F.count(F.lit(1)).alias("orders"),
                                          F.min("order_id").alias("first_order_id"))
             .orderBy("first_order_id"))
@@ -93,7 +95,7 @@ def orders_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tier_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers per tier as stored with a whole-number share (divide first,
     then round half up), listed in order of each tier's lowest customer id."""
-    customers = current(spark, tables_dir, "customers")
+    customers = current_values(read_bronze(spark, tables_dir, "customers"), "customer_id", ["customer_tier"])
     total = customers.select(F.count(F.lit(1))).scalar()
     share = F.floor(F.col("customers").cast("double") / F.greatest(total, F.lit(1)).cast("double")
                     * 100.0 + 0.5).cast("int")

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from depotline.operators.current import current_rows, versions_per_stamp
+from depotline.operators.current import current_rows, current_values, versions_per_stamp
 from depotline.operators.merge import merge_upsert
 
 SCHEMA = "k long, _source_file string, a string, b long, _ingest_timestamp timestamp"
@@ -47,6 +47,20 @@ def test_current_rows_match_brute_force(spark, rows, parts):
     df = _frame(spark, rows, parts)
     assert _back(current_rows(df, "k").collect()) == _brute(rows)
     assert _back(versions_per_stamp(df, "k").collect()) == _brute(rows, per_stamp=True)
+    for column, place in (("a", 2), ("b", 3)):
+        found = sorted((tuple(row) for row in current_values(df, "k", [column]).collect()), key=repr)
+        assert found == sorted(((row[0], row[place]) for row in _brute(rows)), key=repr)
+
+
+def test_values_of_current_rows_leave_other_columns_out_of_the_shuffle(spark):
+    rows = [(1, "f1", "x", None, 0), (1, "f1", "x", 1, 0), (1, "f1", None, 1, 0), (2, "f1", "y", 5, 0)]
+    found = current_values(_frame(spark, rows, 2), "k", ["b"])
+    # Only the last column tells which row of key 1 is greatest.
+    assert sorted(tuple(row) for row in found.collect()) == [(1, 1), (2, 5)]
+    wide = spark.range(9).selectExpr("id k", "'f' _source_file", "uuid() address", "id b", "timestamp'2024-01-01' _ingest_timestamp")
+    plan = current_values(wide, "k", ["b"])._jdf.queryExecution().optimizedPlan().toString()
+    first = plan.split("Aggregate [k#")[1]
+    assert "struct(_ingest_timestamp" in first and "address, address#" not in first
 
 
 def test_exact_copies_change_nothing(spark):
