@@ -4,6 +4,7 @@ A serving store is a folder holding immutable table versions and a series of
 commits::
 
     <root>/tables/<dataset>/version=<v>/part=<p>/   Parquet files of a part of one table
+    <root>/counts/<dataset>/version=<v>/            rows and worth per part and label
     <root>/commits/commit=<n>/                      one row per dataset: mark, updated_at,
                                                     version of each part, rows published
 
@@ -13,6 +14,9 @@ renames it.  All other parts keep their files.  Readers take the newest commit,
 tables and their marks become visible together; a failure before the rename leaves
 the previous commit in force.  One writer at a time is assumed.
 
+Dashboard figures come from the counts that each publish takes of the parts it wrote,
+so ``dashboard`` reads neither the tables nor their history.
+
 ``create_named_tables`` gives the tables and marks names in a catalog namespace.
 Each name is a view that looks up the newest commit whenever it is read, so names
 are created once and a publish changes all of them at the same moment.
@@ -34,6 +38,7 @@ from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, Str
 from depotline.functions.calendar import utc_date, utc_midnight_after
 from depotline.operators.current import INGEST_TS, at_or_before, current_rows, since_mark
 from depotline.operators.merge import merge_upsert
+from depotline.plans.dashboard import dashboard_rows, figures_of, label_counts
 from depotline.schema import DATASETS, PUBLISH_ORDER, Dataset, conform, conform_problems
 from depotline.session import checkpoint_dir, fresh_work_dir
 from depotline.sources.tables import read_bronze, read_publish_marks
@@ -46,6 +51,8 @@ STATE_SCHEMA = StructType([
     StructField("rows_published", LongType(), True),
 ])
 
+PART_COUNTS = "part int, label string, n long, amount decimal(38,6), first_id long"
+
 
 class PublishError(RuntimeError):
     """Raised before the commit when an increment cannot be published."""
@@ -121,6 +128,7 @@ class ServingStore:
             version = self._new_version()
             self.spark.createDataFrame([], DATASETS[name].schema).write.parquet(
                 f"{self._table_folder(name)}/version={version}/part=0")
+            self._keep_counts(name, version)
             rows.append((name, None, None, [version] * self.parts, 0))
         self._commit(rows)
 
@@ -152,8 +160,36 @@ class ServingStore:
         version = self._new_version()
         (rows.withColumn("part", part_of(DATASETS[dataset], parts or self.parts)).repartition("part")
          .write.partitionBy("part").parquet(f"{self._table_folder(dataset)}/version={version}"))
+        self._keep_counts(dataset, version)
         return version
 
+    def _keep_counts(self, dataset: str, version: str) -> None:
+        self._count_parts(dataset, version).coalesce(1).write.parquet(f"{self._counts_folder(dataset)}/version={version}")
+
+    def _counts_folder(self, dataset: str) -> str:
+        return f"{self.root}/counts/{dataset}"
+
+    def _count_parts(self, dataset: str, version: str) -> DataFrame:
+        """Label counts of the parts written as one version."""
+        schema = StructType([*DATASETS[dataset].schema.fields, StructField("part", IntegerType())])
+        rows = self.spark.read.schema(schema).parquet(f"{self._table_folder(dataset)}/version={version}")
+        return label_counts(rows, DATASETS[dataset], "part")
+
+    def dashboard(self) -> DataFrame:
+        """The dashboard's rows as of the newest commit, from stored counts."""
+        found = []
+        for row in self.state().collect():
+            name, versions = row["dataset_name"], sorted(set(row["part_versions"]))
+            chosen = F.array(*[F.lit(f"{part}/{version}") for part, version in enumerate(row["part_versions"])])
+            for version in versions:
+                folder = f"{self._counts_folder(name)}/version={version}"
+                # Versions from before counts were kept are counted now.
+                counts = (self.spark.read.schema(PART_COUNTS).parquet(folder) if _exists(self.spark, f"{folder}/_SUCCESS")
+                          else self._count_parts(name, version))
+                counts = counts.where(F.array_contains(chosen, F.concat_ws("/", "part", F.lit(version))))
+                found.append(figures_of(counts, DATASETS[name]))
+        return dashboard_rows(reduce(DataFrame.unionByName, found))
+
     def _commit(self, rows: list[tuple]) -> str:
         # Folders that a stopped commit left half-written keep their numbers.
         version = f"{max(map(int, self._versions()), default=0) + 1:010d}"

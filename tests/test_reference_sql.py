@@ -26,6 +26,7 @@ QUERIES = {
     "approx_heavy_customers": sales.approx_heavy_customers,
     "product_categories": dashboard.product_categories,
     "dashboard_snapshot": dashboard.dashboard_snapshot,
+    "dashboard_history": dashboard.dashboard_history,
     "late_order_audit": history.late_order_audit,
     "serving_orders_as_of": history.serving_orders_as_of,
     "serving_change_feed": history.serving_change_feed,

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotline.plans.dashboard import dashboard_rows, figures_of, label_counts
 from depotline.plans.publish import ServingStore, bronze_tables, create_named_tables, publish
-from depotline.schema import PRODUCTS
+from depotline.schema import DATASETS, PRODUCTS
 
 
 def test_commit_after_a_half_written_one(spark, tmp_path):
@@ -38,6 +41,22 @@ def test_names_follow_every_commit_and_old_ones_stay_readable(spark, tmp_path):
     assert store.table_as_of("products", 1).count() == 0 and store.table_as_of("products", 2).count() == 1
 
 
+def test_dashboard_figures_follow_every_publish(spark, odd, tmp_path):
+    store = ServingStore(spark, str(tmp_path), parts=3)
+    store.ensure()
+    assert [(row.section, row.label, row.n) for row in store.dashboard().collect()] == [
+        ("entity", "customers", 0), ("entity", "products", 0), ("entity", "warehouses", 0), ("entity", "orders", 0), ("revenue", "$0.00", 0)]
+    bronze, seen = bronze_tables(spark, odd), []
+    for end in ("2024-04-01", "2024-04-02", "2025-06-01"):
+        publish(spark, store, {name: table.where(F.col("_ingest_timestamp") < end) for name, table in bronze.items()})
+        recount = dashboard_rows(reduce(DataFrame.unionByName, [
+            figures_of(label_counts(store.table(name), dataset), dataset) for name, dataset in DATASETS.items()])).collect()
+        seen.append(store.dashboard().collect())
+        assert seen[-1] == recount
+        assert not [file for file in store.dashboard().inputFiles() if "/tables/" in file]
+    assert len({row.n for rows in seen for row in rows if row.label == "orders"}) > 1
+
+
 def test_a_small_increment_leaves_the_files_of_other_parts(spark, sf001, tmp_path):
     store = ServingStore(spark, str(tmp_path))
     store.ensure()
