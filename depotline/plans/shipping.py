@@ -16,21 +16,18 @@ from depotline.functions.geo import base_transit_days, haversine_miles, tier_tra
 from depotline.functions.money import parse_money
 from depotline.operators.current import current_rows
 from depotline.operators.joins import hot_keys, salted_join
-from depotline.operators.nearest import nearest_site, sites_array, sites_with_position
+from depotline.operators.nearest import nearest_site, sites_array, sites_with_position, with_nearest
 from depotline.plans.serving import current
 from depotline.sources.tables import read_bronze
 
 
 def customer_shipping(customers: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Per customer: nearest site, miles, base days and tier-adjusted days."""
-    sites = sites_array(sites_with_position(warehouses))
-    best = nearest_site(F.col("latitude"), F.col("longitude"), F.col("_sites"))
-    return (customers.select("customer_id", "customer_tier", "latitude", "longitude",
-                             sites.alias("_sites"))
-            .select("customer_id", "customer_tier", best.alias("_best"))
+    positions = customers.select("customer_id", "customer_tier", "latitude", "longitude")
+    return (with_nearest(positions, sites_with_position(warehouses))
             .select("customer_id", "customer_tier",
-                    F.col("_best.warehouse_id").alias("nearest_warehouse_id"),
-                    F.col("_best.miles").alias("distance_miles"))
+                    F.col("nearest.warehouse_id").alias("nearest_warehouse_id"),
+                    F.col("nearest.miles").alias("distance_miles"))
             .withColumn("base_days", base_transit_days(F.col("distance_miles")))
             .withColumn("transit_days", tier_transit_days(F.col("base_days"), F.col("customer_tier"))))
 
