@@ -1,11 +1,12 @@
 """BPE encoding and decoding that reuses the work of repeated passages.
 
 Texts are cut where a rolling hash over the last bytes falls below a bound, so a
-passage that many documents share is cut the same way wherever it stands, and each
-distinct chunk is encoded once.  A cut can fall inside a word.  Such a joint is
-repaired by encoding the text around it again as one piece, widened until there is
-white space on both sides: from there on the pieces' tokens agree with those of the
-whole text.  Within new chunks, every distinct word is encoded once.
+passage that many documents share is cut the same way wherever it stands.  A Python
+worker keeps the tokens of the chunks it has met, up to a bound in bytes, and looks
+chunks of later documents up there.  A cut can fall inside a word.  Such a joint is
+repaired by encoding the text around it as one piece, widened until there is white
+space on both sides: from there on the pieces' tokens agree with those of the whole
+text.  Within new chunks, every distinct word is encoded once.
 
 This is exact for tokenizers that drop white space and never merge across it, which
 is checked when the tokenizer is read.
@@ -14,8 +15,11 @@ is checked when the tokenizer is read.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +33,9 @@ from depotline.llm.text import buffer_of, text_slices
 #: Mean chunk length is 2 ** CUT_BITS bytes.
 CUT_BITS = 9
 #: Distinct words whose tokens a Python worker remembers between batches.
-REMEMBERED = 200_000
+REMEMBERED = 150_000
+#: Bytes of tokens and decoded text that a Python worker keeps for chunks.
+CHUNK_BYTES = 16_000_000
 
 
 @lru_cache(maxsize=2)
@@ -71,8 +77,35 @@ def cut_points(data: np.ndarray, offsets: np.ndarray, bits: int = CUT_BITS) -> n
     return np.unique(np.concatenate([offsets, cuts[~inside], before, after]))
 
 
+class ChunkTable:
+    """Tokens and decoded text of chunks; those not met for longest make way for new ones."""
+
+    def __init__(self, max_bytes: int = CHUNK_BYTES):
+        self.kept: dict[str, tuple[bytes, str]] = {}
+        self.max_bytes, self.bytes = max_bytes, 0
+        self.reused = 0
+
+    def find(self, chunk: str) -> tuple[bytes, str] | None:
+        found = self.kept.pop(chunk, None)
+        if found:
+            self.kept[chunk] = found
+            self.reused += 1
+        return found
+
+    def add(self, chunk: str, ids: bytes, decoded: str) -> None:
+        self.kept[chunk] = ids, decoded
+        self.bytes += self._size(chunk, ids, decoded)
+        while self.bytes > self.max_bytes:
+            oldest = next(iter(self.kept))
+            self.bytes -= self._size(oldest, *self.kept.pop(oldest))
+
+    @staticmethod
+    def _size(chunk: str, ids: bytes, decoded: str) -> int:
+        return getsizeof(chunk) + getsizeof(ids) + getsizeof(decoded)
+
+
 class Encoder:
-    """A tokenizer with the tokens of the words seen so far."""
+    """A tokenizer with the tokens of the chunks and words seen so far."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -80,6 +113,7 @@ class Encoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.seen: dict[str, tuple[bytes, str]] = {}
+        self.chunks = ChunkTable()
         whole = self.tokenizer.encode("ab  cd\n ef", add_special_tokens=False).ids
         apart = [self.tokenizer.encode(word, add_special_tokens=False).ids for word in ("ab", "cd", "ef")]
         decode = lambda ids: self.tokenizer.decode(ids, skip_special_tokens=False)
@@ -95,12 +129,36 @@ class Encoder:
             ids = [found.ids for found in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
             texts = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
             for word, own, text in zip(part, ids, texts):
-                self.seen[word] = np.array(own, np.int32).tobytes(), text
+                self.seen[word] = array("i", own).tobytes(), text
         found = [self.seen[word] for word in words]
         lengths = np.array([len(own) // 4 for own, _ in found], np.int64)
         return (np.frombuffer(b"".join(own for own, _ in found), np.int32), lengths,
                 pa.array([text for _, text in found], pa.large_string()))
 
+    def _new_chunks(self, chunks: pa.Array) -> tuple[list[bytes], list[str]]:
+        """Tokens, as bytes, and decoded text of chunks that are not in the table."""
+        split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(chunks))
+        words = split.flatten().dictionary_encode()
+        ids, lengths, decoded = self._words(words.dictionary.to_pylist())
+        ids, per_word = _gather(ids, lengths, words.indices.to_numpy(zero_copy_only=False))
+        per_chunk = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
+        ends = 4 * np.concatenate([[0], np.cumsum(per_word)])[np.concatenate([[0], np.cumsum(per_chunk)])]
+        data = ids.tobytes()
+        return ([data[start:end] for start, end in pairwise(ends.tolist())],
+                _join_parts(decoded.take(words.indices), per_chunk).to_pylist())
+
+    def _chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Token ids end to end, their number per chunk, and the decoded chunks."""
+        names = chunks.to_pylist()
+        found = [self.chunks.find(name) for name in names]
+        new = [at for at, known in enumerate(found) if known is None]
+        for at, ids, decoded in zip(new, *self._new_chunks(chunks.take(pa.array(new, pa.int64())))):
+            found[at] = ids, decoded
+            self.chunks.add(names[at], ids, decoded)
+        return (np.frombuffer(b"".join(ids for ids, _ in found), np.int32),
+                np.array([len(ids) // 4 for ids, _ in found], np.int64),
+                pa.array([decoded for _, decoded in found], pa.large_string()))
+
     def encode(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
         """Token ids and decoded text of each text; null counts as empty."""
         data, offsets = buffer_of(pc.fill_null(texts, ""))
@@ -108,16 +166,8 @@ class Encoder:
         pieces = pa.LargeStringArray.from_buffers(len(points) - 1, pa.py_buffer(points.astype(np.int64)),
                                                   pa.py_buffer(np.ascontiguousarray(data)))
         chunks = pieces.dictionary_encode()
-        split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(chunks.dictionary))
-        words = split.flatten().dictionary_encode()
-        ids, lengths, decoded = self._words(words.dictionary.to_pylist())
-        code = words.indices.to_numpy(zero_copy_only=False)
-        per_chunk = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
-        ids, per_word = _gather(ids, lengths, code)
-        edges = np.concatenate([[0], np.cumsum(per_word)])[np.concatenate([[0], np.cumsum(per_chunk)])]
-        decoded = _join_parts(decoded.take(words.indices), per_chunk)
-        chosen = chunks.indices.to_numpy(zero_copy_only=False)
-        ids, per_piece = _gather(ids, np.diff(edges), chosen)
+        ids, lengths, decoded = self._chunks(chunks.dictionary)
+        ids, per_piece = _gather(ids, lengths, chunks.indices.to_numpy(zero_copy_only=False))
         first = np.searchsorted(points, offsets)
         ends = np.concatenate([[0], np.cumsum(per_piece)])[first]
         return (pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids)),
