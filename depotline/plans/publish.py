@@ -5,6 +5,7 @@ commits::
 
     <root>/tables/<dataset>/version=<v>/part=<p>/   Parquet files of a part of one table
     <root>/counts/<dataset>/version=<v>/            rows and worth per part and label
+    <root>/pieces/<dataset>/version=<v>/part=<p>/   pieces of text and the keys that hold them
     <root>/commits/commit=<n>/                      one row per dataset: mark, updated_at,
                                                     version of each part, rows published
 
@@ -15,7 +16,8 @@ tables and their marks become visible together; a failure before the rename leav
 the previous commit in force.  One writer at a time is assumed.
 
 Dashboard figures come from the counts that each publish takes of the parts it wrote,
-so ``dashboard`` reads neither the tables nor their history.
+so ``dashboard`` reads neither the tables nor their history.  In the same way each publish
+indexes the texts of the parts it wrote, and ``search`` reads only rows that can match.
 
 ``create_named_tables`` gives the tables and marks names in a catalog namespace.
 Each name is a view that looks up the newest commit whenever it is read, so names
@@ -36,8 +38,10 @@ from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, Str
                                TimestampType)
 
 from depotline.functions.calendar import utc_date, utc_midnight_after
+from depotline.functions.text import any_contains, is_unset
 from depotline.operators.current import INGEST_TS, at_or_before, current_rows, since_mark
 from depotline.operators.merge import merge_upsert
+from depotline.operators.text_pieces import piece_rows, rows_with_pieces, term_pieces
 from depotline.plans.dashboard import dashboard_rows, figures_of, label_counts
 from depotline.schema import DATASETS, PUBLISH_ORDER, Dataset, conform, conform_problems
 from depotline.session import checkpoint_dir, fresh_work_dir
@@ -51,6 +55,11 @@ STATE_SCHEMA = StructType([
     StructField("rows_published", LongType(), True),
 ])
 
+#: Texts that a search looks through.
+SEARCHED = {"customers": ["first_name", "last_name", "email"], "products": ["product_name", "brand"]}
+#: Up to so many rows are looked up by their keys; more are joined.
+KEYS_LOOKED_UP = 1000
+
 PART_COUNTS = "part int, label string, n long, amount decimal(38,6), first_id long"
 
 
@@ -129,6 +138,7 @@ class ServingStore:
             self.spark.createDataFrame([], DATASETS[name].schema).write.parquet(
                 f"{self._table_folder(name)}/version={version}/part=0")
             self._keep_counts(name, version)
+            self._keep_pieces(name, version)
             rows.append((name, None, None, [version] * self.parts, 0))
         self._commit(rows)
 
@@ -148,32 +158,89 @@ class ServingStore:
     def read_parts(self, dataset: str, versions: dict[int, str]) -> DataFrame:
         """Some parts of a table, each in the version given for it.  Only folders of these
         versions are listed, and only files of these parts are read."""
-        folder, schema = self._table_folder(dataset), DATASETS[dataset].schema
+        schema = DATASETS[dataset].schema
+        return self._read_chosen(self._table_folder(dataset), schema, versions).select(*schema.names)
+
+    def _read_chosen(self, folder: str, schema: StructType, versions: dict[int, str]) -> DataFrame:
         own = StructType([*schema.fields, StructField("version", StringType()), StructField("part", IntegerType())])
         chosen = F.array(*[F.lit(f"{part}/{version}") for part, version in versions.items()])
         return (self.spark.read.schema(own).option("basePath", folder)
                 .parquet(*[f"{folder}/version={version}" for version in sorted(set(versions.values()))])
-                .where(F.array_contains(chosen, F.concat_ws("/", "part", "version"))).select(*schema.names))
+                .where(F.array_contains(chosen, F.concat_ws("/", "part", "version"))))
 
     def write_parts(self, dataset: str, rows: DataFrame, parts: int | None = None) -> str:
         """Write ``rows`` as a new version of the parts they belong to."""
         version = self._new_version()
+        # Sorted by key, so that a look-up of a few keys skips the rest of a file.
         (rows.withColumn("part", part_of(DATASETS[dataset], parts or self.parts)).repartition("part")
+         .sortWithinPartitions("part", DATASETS[dataset].key)
          .write.partitionBy("part").parquet(f"{self._table_folder(dataset)}/version={version}"))
         self._keep_counts(dataset, version)
+        self._keep_pieces(dataset, version)
         return version
 
+    def merge_parts(self, dataset: str, versions: list[str], rows: DataFrame) -> list[str]:
+        """Upsert ``rows`` into the parts that hold their keys; returns the version of every
+        part.  Readers see them after a commit."""
+        touched = [row[0] for row in rows.select(part_of(DATASETS[dataset], len(versions))).distinct().collect()]
+        if not touched:
+            return versions
+        target = self.read_parts(dataset, {part: versions[part] for part in touched})
+        version = self.write_parts(dataset, merge_upsert(target, rows, DATASETS[dataset].key), len(versions))
+        return [version if part in touched else old for part, old in enumerate(versions)]
+
+    def correct(self, changed: dict[str, DataFrame]) -> None:
+        """Upsert corrected rows of some tables in one commit.  The marks stay, so the next
+        publish goes on where the last one ended."""
+        rows = [(row["dataset_name"], row["last_ingest_timestamp"], row["updated_at"],
+                 self.merge_parts(row["dataset_name"], row["part_versions"], changed[row["dataset_name"]])
+                 if row["dataset_name"] in changed else row["part_versions"], 0) for row in self.state().collect()]
+        self._commit(rows)
+
     def _keep_counts(self, dataset: str, version: str) -> None:
         self._count_parts(dataset, version).coalesce(1).write.parquet(f"{self._counts_folder(dataset)}/version={version}")
 
     def _counts_folder(self, dataset: str) -> str:
         return f"{self.root}/counts/{dataset}"
 
+    def _version_rows(self, dataset: str, version: str) -> DataFrame:
+        """The rows of the parts written as one version, with their ``part``."""
+        schema = StructType([*DATASETS[dataset].schema.fields, StructField("part", IntegerType())])
+        return self.spark.read.schema(schema).parquet(f"{self._table_folder(dataset)}/version={version}")
+
     def _count_parts(self, dataset: str, version: str) -> DataFrame:
         """Label counts of the parts written as one version."""
-        schema = StructType([*DATASETS[dataset].schema.fields, StructField("part", IntegerType())])
-        rows = self.spark.read.schema(schema).parquet(f"{self._table_folder(dataset)}/version={version}")
-        return label_counts(rows, DATASETS[dataset], "part")
+        return label_counts(self._version_rows(dataset, version), DATASETS[dataset], "part")
+
+    def _pieces_folder(self, dataset: str) -> str:
+        return f"{self.root}/pieces/{dataset}"
+
+    def _keep_pieces(self, dataset: str, version: str) -> None:
+        if dataset in SEARCHED:
+            found = piece_rows(self._version_rows(dataset, version), ["part", DATASETS[dataset].key], SEARCHED[dataset])
+            (found.repartition("part").sortWithinPartitions("part", "piece")
+             .write.partitionBy("part").parquet(f"{self._pieces_folder(dataset)}/version={version}"))
+
+    def search(self, dataset: str, term: str | None) -> DataFrame:
+        """Customers or products with ``term`` in any one searched text, as of the newest
+        commit: the same rows as a scan with ``any_contains``, found through the pieces."""
+        if is_unset(term):
+            return self.table(dataset)
+        matches = any_contains([F.col(text) for text in SEARCHED[dataset]], term)
+        pieces, key = term_pieces(self.spark, term), DATASETS[dataset].key
+        parts = self.state().where(F.col("dataset_name") == dataset).select("part_versions").first()[0]
+        # Wildcards alone need every row, as do versions from before pieces were kept.
+        if not pieces or not all(_exists(self.spark, f"{self._pieces_folder(dataset)}/version={version}/_SUCCESS")
+                                 for version in set(parts)):
+            return self.table(dataset).where(matches)
+        schema = StructType([StructField("piece", StringType()), DATASETS[dataset].schema[key]])
+        index = self._read_chosen(self._pieces_folder(dataset), schema, dict(enumerate(parts)))
+        found = rows_with_pieces(index, ["part", key], pieces)
+        few = found.limit(KEYS_LOOKED_UP + 1).collect()
+        if len(few) > KEYS_LOOKED_UP:
+            return self.table(dataset).join(found.select(key), key, "left_semi").where(matches)
+        holding = {row["part"]: parts[row["part"]] for row in few} or {0: parts[0]}
+        return self.read_parts(dataset, holding).where(F.col(key).isin([row[key] for row in few]) & matches)
 
     def dashboard(self) -> DataFrame:
         """The dashboard's rows as of the newest commit, from stored counts."""
@@ -266,12 +333,7 @@ def _write_merged(store: ServingStore, dataset: Dataset, old: Row, bronze: DataF
         raise PublishError(f"{dataset.name}: {stats['problem']}")
     if stats["n"] == 0:
         return dataset.name, old["last_ingest_timestamp"], old["updated_at"], old["part_versions"], 0
-    source, versions = conform(inc.drop("_problem"), dataset), list(old["part_versions"])
-    touched = [row[0] for row in source.select(part_of(dataset, len(versions))).distinct().collect()]
-    target = store.read_parts(dataset.name, {part: versions[part] for part in touched})
-    version = store.write_parts(dataset.name, merge_upsert(target, source, dataset.key), len(versions))
-    for part in touched:
-        versions[part] = version
+    versions = store.merge_parts(dataset.name, old["part_versions"], conform(inc.drop("_problem"), dataset))
     return dataset.name, stats["mark"], clock, versions, stats["n"]
 
 
@@ -290,6 +352,18 @@ def publish_serving_tables(spark: SparkSession, tables_dir: str,
                         F.col("last_ingest_timestamp").alias("new_mark"))
 
 
+def published_text_search(spark: SparkSession, tables_dir: str, term: str = "son") -> DataFrame:
+    """Publish the whole history, then list the customers and products that contain
+    ``term``, found through the index that the publish keeps."""
+    store = ServingStore(spark, fresh_work_dir(spark, "serving"))
+    store.ensure()
+    publish(spark, store, bronze_tables(spark, tables_dir))
+    return reduce(DataFrame.unionByName, [
+        store.search(name, term).select(F.lit(name).alias("dataset_name"), F.col(DATASETS[name].key).alias("id"),
+                                        F.array(*texts).alias("texts"))
+        for name, texts in SEARCHED.items()])
+
+
 MARKS_TABLE = "ingestion_watermark"
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from depotline.plans import (audits, dashboard, edits, exports, history, landing, publish, reports,
+from depotline.plans import (audits, backfill, dashboard, edits, exports, history, landing, publish, reports,
                              sales, shipping, stand_in, validation)
 from tests.duckdb_compare import SQL_DIR, assert_same_rows, duckdb_rows, reference_sql
 
@@ -76,6 +76,8 @@ QUERIES = {
     "migrate_add_columns": publish.migrate_legacy_tables,
     "serving_tables_by_name": publish.serving_tables_by_name,
     "serving_store_history": publish.serving_store_history,
+    "backfill_order_shipping": backfill.backfill_order_shipping,
+    "published_text_search": publish.published_text_search,
     "validate_entities": validation.validate_entities,
     "warehouse_closure_impact": shipping.warehouse_closure_impact,
     "generated_dataset_summary": stand_in.generated_dataset_summary,
