@@ -25,12 +25,12 @@ from depotline.llm.pii import candidate_passages
 from depotline.llm.text import text_ranges
 
 #: A name that announces a secret, up to its value.
-NAMED = r"""(?i)(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|bearer|credentials?|key)["']?[ \t]*(?::=|=>|==?|:)[ \t]*"""
+NAMED = r"""(?i)(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|bearer|credentials?|key)["']?(?:[ \t]*(?::=|=>|==?|:)[ \t]*|[ \t]+is[ \t]+)"""
 #: The value is quoted, or ends at a blank, a closing quote or the next part of a query string.
 NAMED_VALUE = re.compile(NAMED + r"""(?:"([^"\n]+)"|'([^'\n]+)'|((?:(?!["'](?:[\s,;:)\]}>]|$)|&\w+=)\S)+))""")
 #: Other candidates are runs of these characters with at least one digit, or access key ids.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.:-])[A-Za-z0-9+/_.:-]{15,}(?![A-Za-z0-9+/_:-])")
-NAMES_SECRET = re.compile(r"(?i)(pass(word|wd)?|pwd|secret|token|bearer|credential|(api|access|aws|private)[ _-]?key)")
+NAMES_SECRET = re.compile(r"(?i)(pass(word|wd)?|pwd|secret|token|bearer|authorization|credential|(api|access|aws|private)[ _-]?key)")
 NAMES_OTHER = re.compile(r"(?i)\b(sha\d*|md5|commit|revision|checksum|hash|uuid|id|file|order|card|version)\b")
 #: Ordinary words and parts of names; what they cover of a candidate is not random.
 DICTIONARY = re.compile(
@@ -74,7 +74,7 @@ def features(found: str, before: str, after: str) -> list[float]:
             found.count("/") + found.count("."), re.fullmatch("[0-9a-f]+", found) is not None,
             re.fullmatch("A[A-Z]{3}[A-Z0-9]{16}", found) is not None,
             NAMES_SECRET.search(before) is not None, NAMES_OTHER.search(before) is not None,
-            before.rstrip('"\' ').endswith(("=", ":")), after.startswith(('"', "'")),
+            re.search("""([=:]|\\bis)["' ]*$""", before) is not None, after.startswith(('"', "'")),
             len(set(kinds)), re.fullmatch("[A-Z]?[a-z]+|[A-Z]+|[0-9.]+", found) is not None,
             STANDS_FOR_VALUE.fullmatch(found) is not None]
 
