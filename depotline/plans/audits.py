@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -45,17 +47,30 @@ def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders taken from the same landed file more than once: retried copies,
-    replays (new stamps) and same-file versions (different payloads)."""
+    replays (new stamps) and same-file versions (different payloads).
+
+    A digest stands for the payload, so that the long texts are not shuffled.  Rows are
+    dealt out by order and file once; there, equal values are neighbours after sorting.
+    """
     orders = read_bronze(spark, tables_dir, "orders")
-    payload = [c for c in orders.columns if c not in (INGEST_TS, "_ingest_run_date")]
-    return (orders.groupBy("order_id", SOURCE_FILE)
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_distinct(INGEST_TS).alias("stamps"),
-                 F.count_distinct(F.struct(*payload)).alias("payloads"),
-                 F.count_distinct(F.struct(*orders.columns)).alias("_distinct_rows"))
-            .where(F.col("rows") > 1)
-            .select("order_id", SOURCE_FILE, "rows", "stamps", "payloads",
-                    (F.col("rows") - F.col("_distinct_rows")).alias("exact_copies")))
+    group = ["order_id", SOURCE_FILE]
+    payload = [F.col(c).cast("string").alias(c) for c in orders.columns if c not in (*group, INGEST_TS, "_ingest_run_date")]
+    digest = F.substring(F.unhex(F.sha2(F.to_json(F.struct(*payload)), 256)), 1, 16)
+    rows = orders.select(*group, INGEST_TS, "_ingest_run_date", digest.alias("digest")).repartition(*group)
+
+    def differs(columns: list[str], order: list[str]) -> Column:
+        """True unless the row before, within its group, has the same values."""
+        before = Window.partitionBy(*group).orderBy(*order)
+        return reduce(Column.__or__, [~F.col(c).eqNullSafe(F.lag(c).over(before)) for c in columns])
+
+    by_stamp = [INGEST_TS, "digest", "_ingest_run_date"]
+    marked = rows.select(*group, differs([INGEST_TS], by_stamp).alias("new_stamp"),
+                         differs(by_stamp, by_stamp).alias("new_row"),
+                         differs(["digest"], ["digest"]).alias("new_payload"))
+    return (marked.groupBy(*group)
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if("new_stamp").alias("stamps"),
+                 F.count_if("new_payload").alias("payloads"), F.count_if(~F.col("new_row")).alias("exact_copies"))
+            .where(F.col("rows") > 1))
 
 
 def late_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
