@@ -9,15 +9,19 @@ commits::
     <root>/commits/commit=<n>/                      one row per dataset: mark, updated_at,
                                                     version of each part, rows published
 
-A row belongs to a part by a hash of its key.  A publish writes the parts that its
-increment touches to a new version first, then one new commit under a hidden name, and
-renames it.  All other parts keep their files.  Readers take the newest commit, so the four
-tables and their marks become visible together; a failure before the rename leaves
+A row belongs to a part by a hash of its key.  A publish writes only the rows of its
+increment, as a new version of the parts they belong to, then one new commit under a hidden
+name, and renames it.  All other parts keep their files.  Readers take the newest commit, so
+the four tables and their marks become visible together; a failure before the rename leaves
 the previous commit in force.  One writer at a time is assumed.
 
-Dashboard figures come from the counts that each publish takes of the parts it wrote,
+So a part can consist of several versions, which a commit lists oldest first and joined by
+commas.  Of a key's rows the one in the newest of them counts.  A part of ``MOST_VERSIONS``
+is written whole by the next publish that touches it.
+
+Dashboard figures come from the counts that each publish takes of the parts it touched,
 so ``dashboard`` reads neither the tables nor their history.  In the same way each publish
-indexes the texts of the parts it wrote, and ``search`` reads only rows that can match.
+indexes the texts that it wrote, and ``search`` reads only rows that can match.
 
 ``create_named_tables`` gives the tables and marks names in a catalog namespace.
 Each name is a view that looks up the newest commit whenever it is read, so names
@@ -31,8 +35,10 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import reduce
+from graphlib import TopologicalSorter
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
@@ -60,6 +66,13 @@ SEARCHED = {"customers": ["first_name", "last_name", "email"], "products": ["pro
 #: Up to so many rows are looked up by their keys; more are joined.
 KEYS_LOOKED_UP = 1000
 
+#: Up to so many folders of parts are listed one by one; for more, those of whole versions.
+FOLDERS_LOOKED_UP = 32
+#: Versions that a part consists of at most.
+MOST_VERSIONS = 16
+#: Starts the name of the version that a new store has for all parts.
+EMPTY = "empty-"
+
 PART_COUNTS = "part int, label string, n long, amount decimal(38,6), first_id long"
 
 
@@ -134,7 +147,7 @@ class ServingStore:
         rows = []
         for name in PUBLISH_ORDER:
             # An empty file, so that the columns can be read from the folder.
-            version = self._new_version()
+            version = EMPTY + self._new_version()
             self.spark.createDataFrame([], DATASETS[name].schema).write.parquet(
                 f"{self._table_folder(name)}/version={version}/part=0")
             self._keep_counts(name, version)
@@ -156,38 +169,64 @@ class ServingStore:
         return f"v{stamp}-{uuid.uuid4().hex[:8]}"
 
     def read_parts(self, dataset: str, versions: dict[int, str]) -> DataFrame:
-        """Some parts of a table, each in the version given for it.  Only folders of these
+        """Some parts of a table, each in the versions given for it.  Only folders of these
         versions are listed, and only files of these parts are read."""
-        schema = DATASETS[dataset].schema
-        return self._read_chosen(self._table_folder(dataset), schema, versions).select(*schema.names)
+        return self._newest_rows(dataset, versions).select(*DATASETS[dataset].column_names)
+
+    def _newest_rows(self, dataset: str, versions: dict[int, str]) -> DataFrame:
+        """The row that counts for each key of some parts, with its ``part``."""
+        rows = self._read_chosen(self._table_folder(dataset), DATASETS[dataset].schema, versions)
+        stacks = [stack.split(",") for stack in versions.values()]
+        if all(len(stack) == 1 for stack in stacks):
+            return rows
+        # Every part lists its versions by age, so together they have one order.
+        order = TopologicalSorter({version: [] for stack in stacks for version in stack})
+        for older, newer in (pair for stack in stacks for pair in pairwise(stack)):
+            order.add(newer, older)
+        age = F.array_position(F.lit(list(order.static_order())), F.col("version"))
+        # A window, unlike a maximum of whole rows, shuffles only the columns that are asked for.
+        newest = F.row_number().over(Window.partitionBy(DATASETS[dataset].key).orderBy(age.desc()))
+        return rows.withColumn("_newest", newest).where("_newest = 1").drop("_newest")
 
     def _read_chosen(self, folder: str, schema: StructType, versions: dict[int, str]) -> DataFrame:
         own = StructType([*schema.fields, StructField("version", StringType()), StructField("part", IntegerType())])
-        chosen = F.array(*[F.lit(f"{part}/{version}") for part, version in versions.items()])
-        return (self.spark.read.schema(own).option("basePath", folder)
-                .parquet(*[f"{folder}/version={version}" for version in sorted(set(versions.values()))])
+        pairs = [(part, version) for part, stack in versions.items() for version in stack.split(",")]
+        chosen = F.array(*[F.lit(f"{part}/{version}") for part, version in pairs])
+        paths = []
+        if len(pairs) <= FOLDERS_LOOKED_UP:
+            paths = [path for part, version in pairs
+                     if _exists(self.spark, path := f"{folder}/version={version}/part={part}")]
+        # A part without rows has no folder; the folder of its version can be read in any case.
+        paths = paths or [f"{folder}/version={version}" for version in sorted({version for _, version in pairs})]
+        return (self.spark.read.schema(own).option("basePath", folder).parquet(*paths)
                 .where(F.array_contains(chosen, F.concat_ws("/", "part", "version"))))
 
-    def write_parts(self, dataset: str, rows: DataFrame, parts: int | None = None) -> str:
-        """Write ``rows`` as a new version of the parts they belong to."""
+    def write_parts(self, dataset: str, rows: DataFrame, parts: int | None = None,
+                    below: dict[int, str] | None = None) -> str:
+        """Write ``rows`` as a new version of the parts they belong to.  ``below`` has the
+        versions that stay part of each, where there are any."""
         version = self._new_version()
         # Sorted by key, so that a look-up of a few keys skips the rest of a file.
         (rows.withColumn("part", part_of(DATASETS[dataset], parts or self.parts)).repartition("part")
          .sortWithinPartitions("part", DATASETS[dataset].key)
          .write.partitionBy("part").parquet(f"{self._table_folder(dataset)}/version={version}"))
-        self._keep_counts(dataset, version)
+        self._keep_counts(dataset, version, {part: _stacked(old, version) for part, old in (below or {}).items()})
         self._keep_pieces(dataset, version)
         return version
 
     def merge_parts(self, dataset: str, versions: list[str], rows: DataFrame) -> list[str]:
-        """Upsert ``rows`` into the parts that hold their keys; returns the version of every
+        """Upsert ``rows`` into the parts that hold their keys; returns the versions of every
         part.  Readers see them after a commit."""
         touched = [row[0] for row in rows.select(part_of(DATASETS[dataset], len(versions))).distinct().collect()]
         if not touched:
             return versions
-        target = self.read_parts(dataset, {part: versions[part] for part in touched})
-        version = self.write_parts(dataset, merge_upsert(target, rows, DATASETS[dataset].key), len(versions))
-        return [version if part in touched else old for part, old in enumerate(versions)]
+        below = {part: "" if versions[part].startswith(EMPTY) else versions[part] for part in touched}
+        full = {part: old for part, old in below.items() if old.count(",") + 1 >= MOST_VERSIONS}
+        if full:
+            rows = merge_upsert(self.read_parts(dataset, full), rows, DATASETS[dataset].key)
+            below |= dict.fromkeys(full, "")
+        version = self.write_parts(dataset, rows, len(versions), below)
+        return [_stacked(below[part], version) if part in below else old for part, old in enumerate(versions)]
 
     def correct(self, changed: dict[str, DataFrame]) -> None:
         """Upsert corrected rows of some tables in one commit.  The marks stay, so the next
@@ -197,12 +236,22 @@ class ServingStore:
                  if row["dataset_name"] in changed else row["part_versions"], 0) for row in self.state().collect()]
         self._commit(rows)
 
-    def _keep_counts(self, dataset: str, version: str) -> None:
-        self._count_parts(dataset, version).coalesce(1).write.parquet(f"{self._counts_folder(dataset)}/version={version}")
+    def _keep_counts(self, dataset: str, version: str, stacks: dict[int, str] | None = None) -> None:
+        """Count the parts that have ``version`` as their newest one; ``stacks`` has all
+        versions of each, unless it is the only one."""
+        counts = (label_counts(self._newest_rows(dataset, stacks), DATASETS[dataset], "part") if stacks
+                  else self._count_parts(dataset, version))
+        counts.coalesce(1).write.parquet(f"{self._counts_folder(dataset)}/version={version}")
 
     def _counts_folder(self, dataset: str) -> str:
         return f"{self.root}/counts/{dataset}"
 
+    def part_rows(self, dataset: str) -> DataFrame:
+        """``(version, part, part_rows)``: rows of each part when a version was its newest one."""
+        schema = f"{PART_COUNTS}, version string"
+        return (self.spark.read.schema(schema).parquet(self._counts_folder(dataset))
+                .groupBy("version", "part").agg(F.sum("n").alias("part_rows")))
+
     def _version_rows(self, dataset: str, version: str) -> DataFrame:
         """The rows of the parts written as one version, with their ``part``."""
         schema = StructType([*DATASETS[dataset].schema.fields, StructField("part", IntegerType())])
@@ -231,7 +280,7 @@ class ServingStore:
         parts = self.state().where(F.col("dataset_name") == dataset).select("part_versions").first()[0]
         # Wildcards alone need every row, as do versions from before pieces were kept.
         if not pieces or not all(_exists(self.spark, f"{self._pieces_folder(dataset)}/version={version}/_SUCCESS")
-                                 for version in set(parts)):
+                                 for version in set(",".join(parts).split(","))):
             return self.table(dataset).where(matches)
         schema = StructType([StructField("piece", StringType()), DATASETS[dataset].schema[key]])
         index = self._read_chosen(self._pieces_folder(dataset), schema, dict(enumerate(parts)))
@@ -246,9 +295,9 @@ class ServingStore:
         """The dashboard's rows as of the newest commit, from stored counts."""
         found = []
         for row in self.state().collect():
-            name, versions = row["dataset_name"], sorted(set(row["part_versions"]))
-            chosen = F.array(*[F.lit(f"{part}/{version}") for part, version in enumerate(row["part_versions"])])
-            for version in versions:
+            name, newest = row["dataset_name"], [stack.split(",")[-1] for stack in row["part_versions"]]
+            chosen = F.array(*[F.lit(f"{part}/{version}") for part, version in enumerate(newest)])
+            for version in sorted(set(newest)):
                 folder = f"{self._counts_folder(name)}/version={version}"
                 # Versions from before counts were kept are counted now.
                 counts = (self.spark.read.schema(PART_COUNTS).parquet(folder) if _exists(self.spark, f"{folder}/_SUCCESS")
@@ -269,6 +318,10 @@ class ServingStore:
         return version
 
 
+def _stacked(below: str, version: str) -> str:
+    return f"{below},{version}" if below else version
+
+
 def part_of(dataset: Dataset, parts: int) -> Column:
     """The part of its serving table that a row belongs to."""
     return F.pmod(F.xxhash64(F.col(dataset.key)), F.lit(parts)).cast("int")
@@ -306,8 +359,8 @@ def publish(spark: SparkSession, store: ServingStore, bronze_tables: dict[str, D
     For each dataset: rows stamped after its mark are reduced to the current
     row per key, checked (null key, failed cast, over-long text), conformed to
     the serving columns and merged into the serving table (matched keys
-    overwritten, new keys inserted, nothing deleted).  An empty increment leaves
-    the table and mark alone.  Any failed check raises ``PublishError`` before
+    overwritten, new keys inserted, nothing deleted).  Only the increment is written, not
+    the rows that stay.  An empty increment leaves the table and mark alone.  Any failed check raises ``PublishError`` before
     the new state is written.  Parts of a table without any key of the increment keep
     their files.  Returns the committed state.
     """
@@ -378,10 +431,14 @@ def create_named_tables(store: ServingStore, database: str) -> list[str]:
     for name in PUBLISH_ORDER:
         columns = ", ".join(f"`{column}`" for column in DATASETS[name].column_names)
         spark.sql(f"""
-            CREATE VIEW IF NOT EXISTS `{database}`.`{name}` AS
-            SELECT {columns} FROM parquet.`{store.root}/tables/{name}`
-            WHERE (version, part) IN (SELECT version, part FROM (
-                SELECT posexplode(part_versions) AS (part, version) FROM ({newest}) WHERE dataset_name = '{name}'))""")
+            CREATE OR REPLACE VIEW `{database}`.`{name}` AS
+            SELECT {columns} FROM (
+                SELECT *, row_number() OVER (PARTITION BY `{DATASETS[name].key}` ORDER BY age DESC) AS place
+                FROM parquet.`{store.root}/tables/{name}` JOIN (
+                    SELECT part, age, version FROM (
+                        SELECT posexplode(part_versions) AS (part, stack) FROM ({newest}) WHERE dataset_name = '{name}')
+                    LATERAL VIEW posexplode(split(stack, ',')) AS age, version) USING (version, part))
+            WHERE place = 1""")
     spark.sql(f"""
         CREATE VIEW IF NOT EXISTS `{database}`.`{MARKS_TABLE}` AS
         SELECT dataset_name, last_ingest_timestamp, updated_at FROM ({newest})
@@ -418,13 +475,12 @@ def serving_store_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     for row in months.where("month is not null").distinct().orderBy("month").collect():
         end = utc_midnight_after(F.last_day(F.lit(row["month"])))
         publish(spark, store, {name: table.where(F.col(INGEST_TS) < end) for name, table in tables.items()})
-    # Every part is counted once, however many commits refer to it.
-    counted = reduce(DataFrame.union, [
-        spark.read.parquet(f"{store.root}/tables/{name}").groupBy("version", "part").agg(F.count(F.lit(1)).alias("part_rows"))
-        for name in PUBLISH_ORDER])
+    # Each publish has counted the parts it touched as they were after it.
+    counted = reduce(DataFrame.union, [store.part_rows(name) for name in PUBLISH_ORDER])
     commit = ["commit", "dataset_name", "last_ingest_timestamp", "rows_published"]
     return (store.history().where(F.col("commit") >= first)
-            .select(*commit, F.posexplode("part_versions").alias("part", "version"))
+            .select(*commit, F.posexplode("part_versions").alias("part", "stack"))
+            .withColumn("version", F.substring_index("stack", ",", -1))
             .join(counted, ["version", "part"], "left")
             .groupBy(*commit).agg(F.coalesce(F.sum("part_rows"), F.lit(0)).alias("table_rows"))
             .select((F.col("commit") - first + 1).cast("int").alias("commit_no"), "dataset_name",

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotline.plans import publish as publishing
 from depotline.plans.dashboard import dashboard_rows, figures_of, label_counts
 from depotline.plans.publish import ServingStore, bronze_tables, create_named_tables, publish
 from depotline.schema import DATASETS, PRODUCTS
@@ -78,3 +79,29 @@ def test_a_small_increment_leaves_the_files_of_other_parts(spark, sf001, tmp_pat
     found = {row.order_id: row for row in store.table("orders").collect()}
     assert found.keys() == orders.keys() and found[min(orders)].status == "Lost"
     assert all(found[key] == orders[key] for key in orders if key != min(orders))
+
+
+def test_a_publish_writes_its_increment_alone_until_versions_are_many(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(publishing, "MOST_VERSIONS", 3)
+    store = ServingStore(spark, str(tmp_path / "store"), parts=1)
+    create_named_tables(store, "depot_layers")
+    column = {"product_id": "id", "product_name": "concat(day, ' ', id)", "_source_file": "'f'",
+              "_ingest_timestamp": "timestamp'2024-01-01' + make_interval(0, 0, 0, day)"}
+    names = [*PRODUCTS.column_names, "_source_file"]
+    none = {name: spark.createDataFrame([], dataset.schema).withColumn("_source_file", F.lit("f"))
+            for name, dataset in DATASETS.items()}
+    expected, written, commits = {}, [], []
+    for day, ids in enumerate([range(20), [3, 20], [3, 4], [5], [21]]):
+        rows = spark.createDataFrame([(i, day) for i in ids], "id long, day int").select(
+            *[F.expr(column.get(name, "null")).alias(name) for name in names])
+        publish(spark, store, none | {"products": rows})
+        expected |= {i: f"{day} {i}" for i in ids}
+        commits.append(dict(expected))
+        stack = store.state().where("dataset_name = 'products'").first().part_versions[0].split(",")
+        written.append((len(stack), spark.read.parquet(f"{tmp_path}/store/tables/products/version={stack[-1]}").count()))
+        for table in (store.table("products"), spark.table("depot_layers.products")):
+            assert sorted(tuple(row) for row in table.select("product_id", "product_name").collect()) == sorted(expected.items())
+        assert [row.n for row in store.dashboard().where("label = 'products'").collect()] == [len(expected)]
+    assert written == [(1, 20), (2, 2), (3, 2), (1, 21), (2, 1)]
+    for number, rows in enumerate(commits, 2):
+        assert {row.product_id: row.product_name for row in store.table_as_of("products", number).collect()} == rows
