@@ -6,7 +6,8 @@ worker keeps the tokens of the chunks it has met, up to a bound in bytes, and lo
 chunks of later documents up there.  A cut can fall inside a word.  Such a joint is
 repaired by encoding the text around it as one piece, widened until there is white
 space on both sides: from there on the pieces' tokens agree with those of the whole
-text.  Within new chunks, every distinct word is encoded once.
+text.  Within new chunks, every distinct word is encoded once; where the tokenizer parts
+letters from the signs after them, so are the words, and far fewer of them differ.
 
 This is exact for tokenizers that drop white space and never merge across it, which
 is checked when the tokenizer is read.
@@ -18,7 +19,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 from sys import getsizeof
 
 import numpy as np
@@ -33,11 +34,15 @@ from depotline.llm.text import buffer_of, text_slices
 #: Mean chunk length is 2 ** CUT_BITS bytes.
 CUT_BITS = 9
 #: Distinct words whose tokens a Python worker remembers between batches.
-REMEMBERED = 150_000
+REMEMBERED = 250_000
 #: Bytes of tokens and decoded text that a Python worker keeps for chunks.
 CHUNK_BYTES = 16_000_000
 
 
+#: An ASCII letter and a sign or digit after it.
+LETTER_END = r"([A-Za-z])([!-@\[-`{-~])"
+
+
 @lru_cache(maxsize=2)
 def _encoder(definition: str) -> Encoder:
     return Encoder(definition)
@@ -71,10 +76,14 @@ def cut_points(data: np.ndarray, offsets: np.ndarray, bits: int = CUT_BITS) -> n
     cuts = cuts[cuts < len(data)]
     inside = ~(blank[cuts - 1] | blank[cuts])
     torn = cuts[inside]
-    edges = np.union1d(np.flatnonzero(blank), offsets)
+    edge = np.append(blank, True)
+    edge[offsets] = True
+    edges = np.flatnonzero(edge)
     before = edges[np.searchsorted(edges, torn, side="right") - 1]
     after = edges[np.searchsorted(edges, torn, side="right")]
-    return np.unique(np.concatenate([offsets, cuts[~inside], before, after]))
+    # Repeated offsets, of empty texts, count once.
+    points = np.sort(np.concatenate([offsets, cuts[~inside], before, after]))
+    return points[np.append(True, points[1:] != points[:-1])]
 
 
 class ChunkTable:
@@ -112,34 +121,69 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.seen: dict[str, tuple[bytes, str]] = {}
+        # Places of the words in the three arrays after it.  One object for each word's tokens
+        # would keep Python's garbage collector busy.
+        self.seen: dict[str, int] = {}
+        self.ids, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        self.texts = pa.array([], pa.large_string())
         self.chunks = ChunkTable()
         whole = self.tokenizer.encode("ab  cd\n ef", add_special_tokens=False).ids
         apart = [self.tokenizer.encode(word, add_special_tokens=False).ids for word in ("ab", "cd", "ef")]
         decode = lambda ids: self.tokenizer.decode(ids, skip_special_tokens=False)
         if whole != sum(apart, []) or decode(whole) != " ".join(map(decode, apart)):
             raise ValueError("this tokenizer keeps white space; its chunks cannot be encoded apart")
+        encode = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        signs = [chr(code) for code in range(33, 127) if not chr(code).isalpha()]
+        self.parts_letters = all(encode(f"ab{sign}cd") == encode("ab") + encode(f"{sign}cd") for sign in signs)
+        self.ignores_case = all(encode(chr(code)) == encode(chr(code + 32)) for code in range(65, 91))
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def _word_parts(self, words: pa.Array) -> pa.ListArray:
+        """Each word in parts that have the same tokens apart as together."""
+        parts = words
+        if self.parts_letters:
+            # Signs that follow each other stay together, so one pass finds every place.
+            parts = pc.replace_substring_regex(parts, LETTER_END, r"\1 \2")
+        if self.ignores_case:
+            # Next to other characters a letter's case can decide how marks are composed.
+            parts = pc.if_else(pc.string_is_ascii(parts), pc.ascii_lower(parts), parts)
+        for token in self.added:
+            parts = pc.if_else(pc.match_substring(words, token), words, parts)
+        return pc.ascii_split_whitespace(parts)
 
     def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         new = [word for word in words if word not in self.seen]
         if len(self.seen) + len(new) > REMEMBERED:
-            self.seen = {word: self.seen[word] for word in words if word in self.seen}
+            kept = [word for word in words if word in self.seen]
+            places = np.array([self.seen[word] for word in kept], np.int64)
+            self.ids, self.lengths = _gather(self.ids, self.lengths, places)
+            self.texts = self.texts.take(pa.array(places))
+            self.seen = {word: place for place, word in enumerate(kept)}
+        ids, lengths, texts = array("i"), [], []
         for start in range(0, len(new), 2000):
-            part = new[start:start + 2000]
-            ids = [found.ids for found in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            texts = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-            for word, own, text in zip(part, ids, texts):
-                self.seen[word] = array("i", own).tobytes(), text
-        found = [self.seen[word] for word in words]
-        lengths = np.array([len(own) // 4 for own, _ in found], np.int64)
-        return (np.frombuffer(b"".join(own for own, _ in found), np.int32), lengths,
-                pa.array([text for _, text in found], pa.large_string()))
+            found = [one.ids for one in self.tokenizer.encode_batch_fast(new[start:start + 2000], add_special_tokens=False)]
+            texts.append(pa.array(self.tokenizer.decode_batch(found, skip_special_tokens=False), pa.large_string()))
+            lengths += map(len, found)
+            ids.extend(chain.from_iterable(found))
+        self.seen.update(zip(new, range(len(self.seen), len(self.seen) + len(new))))
+        self.ids = np.concatenate([self.ids, np.frombuffer(ids, np.int32)])
+        self.lengths = np.concatenate([self.lengths, np.array(lengths, np.int64)])
+        self.texts = pa.concat_arrays([self.texts, *texts])
+        places = np.array([self.seen[word] for word in words], np.int64)
+        return *_gather(self.ids, self.lengths, places), self.texts.take(pa.array(places))
 
     def _new_chunks(self, chunks: pa.Array) -> tuple[list[bytes], list[str]]:
         """Tokens, as bytes, and decoded text of chunks that are not in the table."""
         split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(chunks))
         words = split.flatten().dictionary_encode()
-        ids, lengths, decoded = self._words(words.dictionary.to_pylist())
+        per_word = self._word_parts(words.dictionary)
+        parts = per_word.flatten().dictionary_encode()
+        ids, lengths, decoded = self._words(parts.dictionary.to_pylist())
+        ids, lengths = _gather(ids, lengths, parts.indices.to_numpy(zero_copy_only=False))
+        counts = pc.list_value_length(per_word).to_numpy(zero_copy_only=False)
+        decoded = _join_parts(decoded.take(parts.indices), counts)
+        ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
+        lengths = np.diff(ends)
         ids, per_word = _gather(ids, lengths, words.indices.to_numpy(zero_copy_only=False))
         per_chunk = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
         ends = 4 * np.concatenate([[0], np.cumsum(per_word)])[np.concatenate([[0], np.cumsum(per_chunk)])]
